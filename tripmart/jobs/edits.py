@@ -59,3 +59,17 @@ def add_column(spark: SparkSession, data_dir: str, name: str = "surge_multiplier
 def drop_column(spark: SparkSession, data_dir: str, name: str = "store_and_fwd_flag") -> DataFrame:
     """The landing table without one column; the key cannot be dropped."""
     return _rewrite(spark, "drop_column", edits.drop_column(landing(spark, data_dir), name, LANDING_KEY))
+
+
+def apply_source_edits(spark: SparkSession, data_dir: str, table_name: str = "trips") -> DataFrame:
+    """Apply the whole edit log to the editable source in arrival order,
+    then publish the source to the landing table."""
+    from tripmart.jobs.loads import sync_table
+
+    wh = Warehouse.for_run(spark, "apply_source_edits")
+    source = wh.write(landing(spark, data_dir), table_name, schema="source")
+    result = edits.apply_edit_log(source, read_table(spark, data_dir, "source_edits"), LANDING_KEY, table_name)
+    wh.write(result.unmatched, "refused_requests", schema="edits")
+    wh.write(result.rows, table_name, schema="source")
+    sync_table(spark, wh.path(table_name, schema="source"), wh, table_name)
+    return wh.read(table_name)

@@ -184,3 +184,149 @@ def drop_column(df: DataFrame, name: str, key: str) -> DataFrame:
     if name not in df.columns:
         raise ValueError(f"no column {name!r}")
     return df.drop(name)
+
+
+def _order() -> Column:
+    """Arrival order of requests: time, then edit id. Wall-clock text of a
+    fixed-width timestamp sorts like the time itself."""
+    return F.struct(F.col("requested_at").cast("string").alias("t"), F.col("edit_id").alias("e"))
+
+
+def _order_literal(t: str, e: int) -> Column:
+    return F.struct(F.lit(t).alias("t"), F.lit(e).cast("bigint").alias("e"))
+
+
+@dataclass
+class ColumnPlan:
+    """A column of the table after all column edits."""
+
+    name: str
+    dtype: T.DataType
+    since: tuple[str, int] | None  # order of the add that created it; None if original
+    default: object = None
+
+
+def plan_columns(schema: T.StructType, column_edits: list, key: str) -> tuple[list[ColumnPlan], list[int]]:
+    """Replay add_column and remove_column requests, in order, on a schema.
+
+    Column edits change the table's schema, so they are few and replayed on
+    the driver. Returns the final columns and the edit ids of refused
+    requests (an existing name, the key, an unknown column).
+    """
+    import json
+
+    cols = [ColumnPlan(f.name, f.dataType, None) for f in schema.fields]
+    refused = []
+    for row in column_edits:
+        body = json.loads(row["payload"] or "{}")
+        name = body.get("name")
+        names = [c.name.lower() for c in cols]
+        if row["action"] == "add_column":
+            nullable = body.get("nullable", True)
+            default = body.get("default_value")
+            if not name or name.lower() in names or (default is None and not nullable):
+                refused.append(row["edit_id"])
+                continue
+            dtype = T._parse_datatype_string(spark_type(body.get("type", "VARCHAR")))
+            cols.append(ColumnPlan(name, dtype, (row["t"], row["edit_id"]), default))
+        else:
+            if not name or name == key or name not in [c.name for c in cols]:
+                refused.append(row["edit_id"])
+                continue
+            cols = [c for c in cols if c.name != name]
+    return cols, refused
+
+
+def apply_edit_log(target: DataFrame, log: DataFrame, key: str, table_name: str) -> EditResult:
+    """Apply a whole edit log in arrival order (requested_at, then edit_id).
+
+    A delete removes the key's rows that exist at that moment; an add
+    creates a row (a keyless add gets a generated key); an update sets
+    columns on the key's rows that exist at that moment; a column add fills
+    existing rows with its default, a column removal drops it. The result
+    is computed set-wise: per key, the rows that survive are those created
+    after its last delete, and each row takes, per column, the latest
+    update made after both the row and the column came to exist.
+    """
+    log = log.withColumn("_ord", _order())
+    column_edits = (
+        log.filter(F.col("action").isin("add_column", "remove_column"))
+        .select(F.col("_ord.t").alias("t"), "edit_id", "action", "payload")
+        .orderBy("t", "edit_id")
+        .collect()
+    )
+    plan, refused = plan_columns(target.schema, column_edits, key)
+    original = {f.name for f in target.schema.fields}
+    null_ord = F.lit(None).cast("struct<t:string,e:bigint>")
+
+    deletes = (
+        log.filter((F.col("action") == "delete_row") & F.col("pk_value").isNotNull())
+        .groupBy(F.col("pk_value").alias("_dkey"))
+        .agg(F.max("_ord").alias("_del"))
+    )
+    deletes = broadcast_if_small(deletes)
+
+    # Rows of the table before the log, unless a delete names their key.
+    kept = target.join(deletes, target[f"`{key}`"] == F.col("_dkey"), "left_anti")
+    base_original = kept.select(
+        *[(F.col(f"`{c.name}`") if c.name in original and c.since is None
+           else F.lit(c.default).cast(c.dtype)).alias(c.name) for c in plan],
+        null_ord.alias("_born"),
+    )
+
+    # Rows of add requests, keyless ones with generated keys, unless a later
+    # delete names their key.
+    adds = log.filter(F.col("action") == "add_row")
+    generated = generate_keys(target, adds.drop("_ord"), key, table_name)
+    adds = adds.join(generated, "edit_id", "left").withColumn("_payload", payload_map("payload"))
+    add_key = F.coalesce(F.col("_payload").getItem(key), F.col("generated_key"))
+    fields = []
+    for c in plan:
+        from_payload = typed_value(F.col("_payload").getItem(c.name), c.dtype)
+        if c.since is None:
+            value = from_payload if c.name != key else add_key
+        else:
+            since = _order_literal(*c.since)
+            value = F.when(F.col("_ord") > since, from_payload).otherwise(F.lit(c.default).cast(c.dtype))
+        fields.append(value.alias(c.name))
+    added = adds.select(*fields, F.col("_ord").alias("_born"))
+    added = added.join(deletes, added[f"`{key}`"] == F.col("_dkey"), "left").filter(
+        F.col("_del").isNull() | (F.col("_born") > F.col("_del"))
+    ).drop("_dkey", "_del")
+    rows = base_original.unionByName(added)
+
+    # Updates: per surviving (key, creation) group and column, the latest
+    # value set after the row and the column existed.
+    since_by_col = {c.name: c.since for c in plan}
+    col_since = F.lit(None).cast("struct<t:string,e:bigint>")
+    for name, since in since_by_col.items():
+        if since is not None:
+            col_since = F.when(F.col("column") == name, _order_literal(*since)).otherwise(col_since)
+    entries = (
+        log.filter((F.col("action") == "update_row") & F.col("pk_value").isNotNull())
+        .select("pk_value", "_ord", F.explode(payload_map("payload")).alias("column", "value"))
+        .filter(F.col("column").isin(*since_by_col.keys()))
+        .filter(col_since.isNull() | (F.col("_ord") > col_since))
+    )
+    groups = rows.select(F.col(f"`{key}`").alias("pk_value"), "_born").distinct()
+    applicable = entries.join(groups, "pk_value").filter(F.col("_born").isNull() | (F.col("_ord") > F.col("_born")))
+    latest = applicable.groupBy("pk_value", "_born", "column").agg(
+        F.max(F.struct("_ord", "value")).alias("_last")
+    )
+    per_row = latest.groupBy(F.col("pk_value").alias("_ukey"), F.col("_born").alias("_uborn")).agg(
+        F.map_from_entries(F.collect_list(F.struct("column", F.col("_last.value")))).alias("_set")
+    )
+    joined = rows.join(
+        per_row,
+        (rows[f"`{key}`"] == F.col("_ukey")) & rows["_born"].eqNullSafe(F.col("_uborn")),
+        "left",
+    )
+    final = joined.select(*[
+        F.when(F.coalesce(F.map_contains_key("_set", F.lit(c.name)), F.lit(False)),
+               typed_value(F.col("_set").getItem(c.name), c.dtype))
+        .otherwise(F.col(f"`{c.name}`")).alias(c.name)
+        for c in plan
+    ])
+    spark = target.sparkSession
+    unmatched = spark.createDataFrame([(e,) for e in refused], "edit_id bigint")
+    return EditResult(final, unmatched)

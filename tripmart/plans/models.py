@@ -74,8 +74,12 @@ def staging_filter() -> Column:
     return positive("trip_distance") & positive("fare_amount") & positive("total_amount")
 
 
-def stg_trips(landing: DataFrame) -> DataFrame:
-    """Renamed landing columns with a payment label, positive amounts only."""
+def stg_trips(landing: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
+    """Renamed landing columns with a payment label, positive amounts only.
+
+    Columns named in `carry` (such as a per-row load time) follow the 24
+    staging columns unchanged.
+    """
     return landing.filter(staging_filter()).select(
         F.col("unique_id"),
         F.col("vendor_id"),
@@ -101,6 +105,7 @@ def stg_trips(landing: DataFrame) -> DataFrame:
         F.col("_taxi_type").alias("taxi_type"),
         F.col("_data_year").alias("data_year"),
         F.col("_data_month").alias("data_month"),
+        *[F.col(c) for c in carry],
     )
 
 

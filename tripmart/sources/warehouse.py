@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,6 +50,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Tables this object created in this run; only their folders may
+        # ever be removed by it.
+        self._created: set[str] = set()
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str) -> "Warehouse":
@@ -57,12 +61,38 @@ class Warehouse:
     def path(self, table: str, schema: str = "main") -> str:
         return f"{self.root}/{schema}/{table}"
 
-    def read(self, table: str, schema: str = "main", merge_schema: bool = False) -> DataFrame:
+    def exists(self, table: str, schema: str = "main") -> bool:
+        return path_exists(self.spark, self.path(table, schema))
+
+    def read(self, table: str, schema: str = "main", merge_schema: bool = False,
+             table_schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
+        if table_schema is not None:
+            reader = reader.schema(table_schema)
         return reader.parquet(self.path(table, schema))
 
+    def overwrite_partitions(self, df: DataFrame, table: str, partition_by: list[str],
+                             schema: str = "main") -> None:
+        """Replace only the partitions that `df` has rows for; files of
+        other partitions are not touched. A plan that reads the table is
+        checkpointed first."""
+        target = self.path(table, schema)
+        if _reads_path(df, target):
+            df = cut_lineage(df)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(target))
+
+    def remove_partition(self, table: str, values: dict[str, object], schema: str = "main") -> bool:
+        """Remove one partition folder of a table this object created in
+        this run; returns whether a folder was removed."""
+        target = self.path(table, schema)
+        if target not in self._created:
+            raise ValueError(f"{target} was not created in this run; not removing its partitions")
+        sub = "/".join(f"{k}={v}" for k, v in values.items())
+        return delete_path(self.spark, f"{target}/{sub}")
+
     def write(
         self,
         df: DataFrame,
@@ -79,6 +109,8 @@ class Warehouse:
         target = self.path(table, schema)
         if mode == "overwrite" and _reads_path(df, target):
             df = cut_lineage(df)
+        if not path_exists(self.spark, target):
+            self._created.add(target)
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -94,3 +126,20 @@ def _reads_path(df: DataFrame, path: str) -> bool:
         return True
     stripped = path.replace("file:", "")
     return any(stripped in f.replace("file:", "") for f in files)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible store."""
+    hpath, fs = _filesystem(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def delete_path(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _filesystem(spark, path)
+    return bool(fs.delete(hpath, True))
