@@ -306,12 +306,12 @@ SELECT 'store_and_fwd_flag', store_and_fwd_flag, count(*)
 FROM landed_trips WHERE store_and_fwd_flag IS NOT NULL AND store_and_fwd_flag NOT IN ('N', 'Y') GROUP BY 2
 UNION ALL
 SELECT 'ratecode_id',
-       CASE WHEN isnan(ratecode_id) THEN 'NaN'
+       CASE WHEN lower(CAST(ratecode_id AS VARCHAR)) LIKE '%nan' THEN 'NaN'
             WHEN ratecode_id = floor(ratecode_id) THEN CAST(TRY_CAST(ratecode_id AS BIGINT) AS VARCHAR)
             ELSE CAST(ratecode_id AS VARCHAR) END,
        count(*)
 FROM landed_trips
-WHERE ratecode_id IS NOT NULL AND (isnan(ratecode_id) OR ratecode_id NOT IN (1, 2, 3, 4, 5, 6, 99))
+WHERE ratecode_id IS NOT NULL AND NOT coalesce(ratecode_id IN (1, 2, 3, 4, 5, 6, 99), false)
 GROUP BY 2
 """
 
