@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.sources.warehouse import cut_lineage
 
 # Breadth-first steps unrolled into the plan of one round of a walk.
-STEPS_PER_ROUND = 12
+STEPS_PER_ROUND = 8
 
 
 def edges(nodes: DataFrame) -> DataFrame:
@@ -64,38 +65,41 @@ def reachable(links: DataFrame, start: Column | str, steps_per_round: int = STEP
     each once, the start excluded even on a cycle: (id).
 
     Each round unrolls several breadth-first steps into one plan; each step
-    drops ids visited in earlier rounds, so cycles end the walk. The newly
-    found ids are then written to the shared folder, which also becomes
-    the next round's frontier, so a round costs one job however deep the
-    plan, and plans never grow across rounds.
+    drops ids visited in earlier rounds, so cycles end the walk. Ids found
+    in the round are added to the visited set, and the round's last step is
+    the next frontier; when that step finds nothing the walk is complete.
+    Both are written to the shared folder, so plans never grow across
+    rounds. The edge list and visited set are broadcast only while a
+    bounded count shows they are small.
     """
     spark = links.sparkSession
     start_col = F.lit(start) if isinstance(start, str) else start
     # The edge list is read at every step: materialize it once.
     links = cut_lineage(links.select("src", "dst").distinct())
+    links_side = broadcast_if_small(links)
     visited = cut_lineage(spark.range(1).select(start_col.cast("string").alias("id")))
     frontier = visited
     while True:
+        visited_side = broadcast_if_small(visited)
         step = frontier
-        reached = None
-        cached = []
+        steps = []
         for _ in range(steps_per_round):
-            # Cached so the union below evaluates each step once.
             step = (
-                step.join(links, step["id"] == links["src"], "inner")
+                step.join(links_side, step["id"] == links_side["src"], "inner")
                 .select(F.col("dst").alias("id"))
                 .distinct()
-                .join(visited, "id", "left_anti")
+                .join(visited_side, "id", "left_anti")
             ).cache()
-            cached.append(step)
-            reached = step if reached is None else reached.unionByName(step)
-        new = cut_lineage(reached.distinct())
-        for c in cached:
-            c.unpersist()
-        if new.isEmpty():
+            steps.append(step)
+        reached = steps[0]
+        for later in steps[1:]:
+            reached = reached.unionByName(later)
+        visited = cut_lineage(visited.unionByName(reached).distinct())
+        frontier = cut_lineage(steps[-1])
+        for done in steps:
+            done.unpersist()
+        if frontier.isEmpty():
             break
-        visited = cut_lineage(visited.unionByName(new))
-        frontier = new
     start_row = spark.range(1).select(start_col.cast("string").alias("id"))
     return visited.join(start_row, "id", "left_anti")
 

@@ -173,13 +173,21 @@ def feed_monthly_comparison(conformed: DataFrame, year: int = 2023) -> DataFrame
     )
 
 
-def approx_distinct_zones_per_day(landing: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Exact trips and a HyperLogLog++ estimate of distinct pickup zones per
-    pickup date. The sketch is a fixed-size aggregation buffer, merged
-    across partitions; it never holds the zone values themselves."""
+def approx_distinct_zones_per_day(landing: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact trips and an estimate of distinct pickup zones per pickup date.
+
+    The estimate comes from a mergeable HyperLogLog sketch (Apache
+    DataSketches, 2^lg_config_k buckets): it keeps an exact list of hashed
+    values while a group is small and switches to a fixed-size sketch as it
+    grows, so small days are counted without collisions and large groups
+    stay within about 1% (relative standard error 1.04 / 2^(k/2)). Sketches
+    are partial aggregates merged across partitions; no zone values are
+    collected.
+    """
+    sketch = F.hll_sketch_agg("pu_location_id", lg_config_k)
     return landing.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct("pu_location_id", relative_sd).alias("approx_zones"),
+        F.hll_sketch_estimate(sketch).alias("approx_zones"),
     )
 
 

@@ -40,7 +40,8 @@ def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
 def _land_batch(landing_path: str, taxi_type: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = land_feed(batch, taxi_type, str(batch_id))
+        # A file delivered twice in one batch lands once.
+        landed = land_feed(batch, taxi_type, str(batch_id)).dropDuplicates([LANDING_KEY])
         if path_exists(spark, landing_path):
             earlier = spark.read.parquet(landing_path).filter(F.col(BATCH_COLUMN) != batch_id)
             months = landed.select("_data_year", "_data_month").distinct()
