@@ -24,7 +24,6 @@ from tripmart.functions.trips import (
     MAX_TRIP_MINUTES,
     minute_boundaries,
     payment_type_label,
-    positive,
     trip_speed_mph,
 )
 
@@ -70,8 +69,11 @@ def timestamp_literal(value: dt.datetime) -> Column:
 
 
 def staging_filter() -> Column:
-    """Rows with positive distance, fare and total; NULL fails."""
-    return positive("trip_distance") & positive("fare_amount") & positive("total_amount")
+    """Rows with positive distance, fare and total; NULL fails.
+
+    Plain comparisons, so Parquet can skip row groups on their statistics.
+    """
+    return (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0) & (F.col("total_amount") > 0)
 
 
 def stg_trips(landing: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
