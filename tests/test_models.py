@@ -94,3 +94,13 @@ def test_dimension_laws_hold_on_landing(spark, sf001):
         F.hour("tpep_dropoff_datetime") * 60 + F.minute("tpep_dropoff_datetime"),
     )).alias("minute_of_day")).filter("minute_of_day is not null")
     assert minutes.join(models.time_spine(spark), "minute_of_day", "left_anti").count() == 0
+
+
+def test_warehouse_catalog_lists_every_model(spark, smallest):
+    from tripmart.jobs import warehouse
+
+    rows = {r.table_name: r for r in warehouse.warehouse_catalog(spark, smallest).collect()}
+    assert set(rows) == {name for name, _, _ in warehouse.MODEL_LAYOUT}
+    assert rows["stg_trips"].schema_name == "staging" and rows["stg_trips"].kind == "view"
+    assert rows["fct_trips"].schema_name == "marts" and rows["fct_trips"].kind == "table"
+    assert rows["dim_date"].row_count == 4018 and rows["fct_trips"].column_count == 29

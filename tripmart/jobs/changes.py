@@ -47,8 +47,8 @@ def diff_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_landing(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The landing table after merging the trip_updates batch into a copy."""
     wh = Warehouse.for_run(spark, job)
-    wh.write(landing(spark, data_dir), "trips")
-    return merge_into_table(wh, "trips", read_table(spark, data_dir, "trip_updates"))
+    return merge_into_table(wh, "trips", read_table(spark, data_dir, "trip_updates"),
+                            target=landing(spark, data_dir))
 
 
 def diff_against_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,16 @@ def latest_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.latest_per_key(landing(spark, data_dir), LANDING_KEY, load_order("_dlt_load_id"))
 
 
-def merge_into_table(wh: Warehouse, table: str, batch: DataFrame, key: str = LANDING_KEY) -> DataFrame:
-    """Upsert a batch into a warehouse table, latest load per key winning,
-    and rewrite the table with the merged rows and the evolved schema."""
-    target = wh.read(table)
-    merged = merge.upsert(target, batch, key, load_order("_dlt_load_id"))
+def merge_into_table(wh: Warehouse, table: str, batch: DataFrame, key: str = LANDING_KEY,
+                     target: DataFrame | None = None) -> DataFrame:
+    """Upsert a batch into a table, latest load per key winning, and write
+    the merged rows with the evolved schema as the table.
+
+    `target` is the table's current content; by default the warehouse
+    table itself, which is then rewritten in place.
+    """
+    current = wh.read(table) if target is None else target
+    merged = merge.upsert(current, batch, key, load_order("_dlt_load_id"))
     return wh.write(merged, table)
 
 
@@ -46,15 +51,22 @@ def append_to_table(wh: Warehouse, table: str, batch: DataFrame) -> DataFrame:
 
 
 def _landing_copy(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    """A writable landing table for the run, since the input folder is
+    read-only; appends then add only the batch's files to it."""
     wh = Warehouse.for_run(spark, job)
     wh.write(landing(spark, data_dir), "trips")
     return wh
 
 
 def load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the trip_updates batch into the landing table on unique_id."""
-    wh = _landing_copy(spark, data_dir, "load_merge")
-    return merge_into_table(wh, "trips", read_table(spark, data_dir, "trip_updates"))
+    """Merge the trip_updates batch into the landing table on unique_id.
+
+    The input folder is read-only, so the merged landing table is written
+    to the run's folder in one pass, without first copying the target.
+    """
+    wh = Warehouse.for_run(spark, "load_merge")
+    return merge_into_table(wh, "trips", read_table(spark, data_dir, "trip_updates"),
+                            target=landing(spark, data_dir))
 
 
 def load_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,20 +137,18 @@ def write_warehouse(spark: SparkSession, wh: Warehouse, land: DataFrame, payment
                     rate_codes: DataFrame, vendor_codes: DataFrame, loaded_at=None) -> tuple[DataFrame, dict]:
     """Write every model into its layer's schema; report row counts.
 
-    The raw table is written first and every other model is built from the
-    written copy, so the landing table is read once. Views (raw, staging,
-    enriched) are registered as temporary views and stay lazy; code lists
-    are written as typed tables before the dimensions that read them; the
-    fact is replaced as a full refresh. Row counts come from one job, a
-    union of per-model counts.
+    Raw, staging and enriched models are registered as temporary views over
+    the landing table and stay lazy (no copy of the landing data is made);
+    the code lists are written as typed tables before the dimensions read
+    them; dimensions are written, and the fact is replaced as a full
+    refresh. Row counts come from one job, a union of per-model counts.
     """
-    raw = wh.write(land, "raw_trips", schema="raw")
     codes = {
         "payment_codes": wh.write(payment_codes, "seed_payment_types", schema="seeds"),
         "rate_codes": wh.write(rate_codes, "seed_rate_codes", schema="seeds"),
         "vendor_codes": wh.write(vendor_codes, "seed_vendors", schema="seeds"),
     }
-    built = build_models(spark, raw, codes["payment_codes"], codes["rate_codes"], codes["vendor_codes"], loaded_at)
+    built = build_models(spark, land, codes["payment_codes"], codes["rate_codes"], codes["vendor_codes"], loaded_at)
     written: dict[str, DataFrame] = {}
     for name, schema_name, materialization in MODEL_LAYOUT:
         if materialization == "view":
@@ -183,3 +181,52 @@ def build_warehouse(spark: SparkSession, data_dir: str, loaded_at: dt.datetime |
         loaded_at,
     )
     return counts
+
+
+def register_in_catalog(spark: SparkSession, wh: Warehouse, written: dict[str, DataFrame]) -> None:
+    """Make every model visible in Spark's catalog under its layer's
+    database: written models as external Parquet tables over their
+    folders, views as temporary views (their plans stay lazy)."""
+    for name, schema_name, materialization in MODEL_LAYOUT:
+        if materialization == "view":
+            written[name].createOrReplaceTempView(name)
+            continue
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema_name}`")
+        spark.sql(f"DROP TABLE IF EXISTS `{schema_name}`.`{name}`")
+        spark.catalog.createTable(f"{schema_name}.{name}", path=wh.path(name, schema_name), source="parquet")
+
+
+def catalog_inventory(spark: SparkSession, databases: list[str], view_schemas: dict[str, str]) -> DataFrame:
+    """Every table of the given databases and every named temporary view,
+    from the catalog, with kind, column count and row count; views are
+    listed under the schema given for them. The counts are one job (a
+    union of count aggregates)."""
+    out = None
+    entries = [(db, db, t.name, "table") for db in databases
+               for t in spark.catalog.listTables(db) if not t.isTemporary]
+    entries += [(None, view_schemas[t.name], t.name, "view") for t in spark.catalog.listTables()
+                if t.isTemporary and t.name in view_schemas]
+    for db, schema_name, name, kind in entries:
+        df = spark.table(f"`{db}`.`{name}`" if db else f"`{name}`")
+        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(schema_name).alias("schema_name"), F.lit(name).alias("table_name"), F.lit(kind).alias("kind"),
+            F.lit(len(df.columns)).alias("column_count"), "row_count",
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, register its models in Spark's catalog by layer,
+    and list what the catalog holds with kinds and sizes."""
+    wh = Warehouse.for_run(spark, "warehouse_catalog")
+    _, written = write_warehouse(
+        spark, wh, landing(spark, data_dir),
+        read_codes(spark, data_dir, "payment_codes"),
+        read_codes(spark, data_dir, "rate_codes"),
+        read_codes(spark, data_dir, "vendor_codes"),
+    )
+    register_in_catalog(spark, wh, written)
+    layers = sorted({schema_name for _, schema_name, m in MODEL_LAYOUT if m != "view"})
+    views = {name: schema_name for name, schema_name, m in MODEL_LAYOUT if m == "view"}
+    return catalog_inventory(spark, layers, views)

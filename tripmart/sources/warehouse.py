@@ -33,12 +33,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize `df` to the shared checkpoint folder and drop its lineage.
+    """Materialize `df` as Parquet in the shared folder and read it back.
 
-    A reliable checkpoint survives lost executors, unlike a local one.
+    The result's plan is a plain scan, so iterative jobs keep short plans,
+    and a lost executor costs a re-read, not a recomputation. One job
+    writes it (a reliable RDD checkpoint would compute the plan twice), and
+    the scan carries file statistics the optimizer can size joins with.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 class Warehouse:
