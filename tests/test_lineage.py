@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tripmart.operators import lineage
 from tripmart.plans.impact import impact_of_change
 
@@ -75,3 +77,14 @@ def test_impact_severity(spark):
     assert high.models.count() == 5
     low = impact_of_change(g, "source.trips", {"added": [], "removed": [], "type_changed": []})
     assert {r.severity for r in low.models.collect()} == {"low"} and not low.has_changes
+
+
+def test_large_graph_path_gives_the_same_walk(spark):
+    nodes = [(f"n{i:03d}", f"n{i}", "model", "models/x.sql", ["p"], [f"n{i // 2:03d}"] + ([f"n{i // 3:03d}"] if i % 5 == 0 else []))
+             for i in range(1, 120)] + [("n000", "n0", "model", "models/x.sql", ["p"], ["n077"])]
+    g = spark.createDataFrame(nodes, NODE_SCHEMA)
+    e = lineage.edges(g)
+    links = e.select(F.col("source").alias("src"), F.col("target").alias("dst"))
+    small = {r.id for r in lineage.reachable(links, "n005").collect()}
+    large = {r.id for r in lineage.reachable(links, "n005", max_broadcast_rows=10).collect()}
+    assert small == large and len(small) > 10

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from tripmart.sources.warehouse import cut_lineage
 
 # Breadth-first steps unrolled into the plan of one round of a walk.
@@ -60,44 +60,47 @@ def node_layers(nodes: DataFrame) -> DataFrame:
     )
 
 
-def reachable(links: DataFrame, start: Column | str, steps_per_round: int = STEPS_PER_ROUND) -> DataFrame:
+def reachable(links: DataFrame, start: Column | str, steps_per_round: int = STEPS_PER_ROUND,
+              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Ids reachable from `start` in one or more steps over `links(src, dst)`,
     each once, the start excluded even on a cycle: (id).
 
     Each round unrolls several breadth-first steps into one plan; each step
     drops ids visited in earlier rounds, so cycles end the walk. Ids found
-    in the round are added to the visited set, and the round's last step is
-    the next frontier; when that step finds nothing the walk is complete.
-    Both are written to the shared folder, so plans never grow across
-    rounds. The edge list and visited set are broadcast only while a
-    bounded count shows they are small.
+    in the round join the visited set, and the round's last step is the
+    next frontier; when it finds nothing the walk is complete. Both are
+    written to the shared folder, so plans never grow across rounds.
+
+    When a bounded count shows the edge list has at most
+    `max_broadcast_rows` rows, every frontier (a subset of its targets) is
+    broadcast and a step is a semi join of the edges against it: no
+    shuffle, and repeated frontier ids cannot multiply rows. Larger graphs
+    take frontier-driven steps with a shuffle and a de-duplication each.
     """
     spark = links.sparkSession
     start_col = F.lit(start) if isinstance(start, str) else start
     # The edge list is read at every step: materialize it once.
     links = cut_lineage(links.select("src", "dst").distinct())
-    links_side = broadcast_if_small(links)
+    small_graph = links.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     visited = cut_lineage(spark.range(1).select(start_col.cast("string").alias("id")))
     frontier = visited
     while True:
-        visited_side = broadcast_if_small(visited)
+        visited_side = broadcast_if_small(visited, max_broadcast_rows)
         step = frontier
         steps = []
         for _ in range(steps_per_round):
-            step = (
-                step.join(links_side, step["id"] == links_side["src"], "inner")
-                .select(F.col("dst").alias("id"))
-                .distinct()
-                .join(visited_side, "id", "left_anti")
-            ).cache()
+            if small_graph:
+                targets = links.join(F.broadcast(step.select(F.col("id").alias("src"))), "src", "left_semi")
+                nxt = targets.select(F.col("dst").alias("id"))
+            else:
+                nxt = step.join(links, step["id"] == links["src"], "inner").select(F.col("dst").alias("id")).distinct()
+            step = nxt.join(visited_side, "id", "left_anti")
             steps.append(step)
         reached = steps[0]
         for later in steps[1:]:
             reached = reached.unionByName(later)
         visited = cut_lineage(visited.unionByName(reached).distinct())
-        frontier = cut_lineage(steps[-1])
-        for done in steps:
-            done.unpersist()
+        frontier = cut_lineage(steps[-1].distinct())
         if frontier.isEmpty():
             break
     start_row = spark.range(1).select(start_col.cast("string").alias("id"))
