@@ -73,9 +73,22 @@ def apply_updates(target: DataFrame, updates: DataFrame, key: str) -> EditResult
             F.when(has, typed_value(F.col("_set").getItem(name), dtype)).otherwise(F.col(f"`{name}`")).alias(name)
         )
     rows = joined.select(*cols)
-    keys = target.select(F.col(f"`{key}`").alias("pk_value")).distinct()
-    unmatched = updates.join(keys, "pk_value", "left_anti")
-    return EditResult(rows, unmatched)
+    return EditResult(rows, unmatched_requests(target, updates, key))
+
+
+def unmatched_requests(target: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """Requests whose key names no row of the table.
+
+    The requested keys (few) are matched against the table with a semi
+    join, broadcast when a bounded count shows they are small, so the
+    table is scanned but its keys are never shuffled or de-duplicated.
+    """
+    asked = requests.select(F.col("pk_value").alias("_asked")).filter(F.col("_asked").isNotNull()).distinct()
+    asked = broadcast_if_small(asked)
+    found = target.join(asked, target[f"`{key}`"] == F.col("_asked"), "left_semi").select(
+        F.col(f"`{key}`").alias("pk_value")
+    ).distinct()
+    return requests.join(found, "pk_value", "left_anti")
 
 
 def apply_deletes(target: DataFrame, deletes: DataFrame, key: str) -> EditResult:
@@ -83,9 +96,7 @@ def apply_deletes(target: DataFrame, deletes: DataFrame, key: str) -> EditResult
     either side match nothing, so rows with a NULL key stay."""
     keys = deletes.select(F.col("pk_value").alias("_del_key")).filter(F.col("_del_key").isNotNull()).distinct()
     rows = target.join(broadcast_if_small(keys), target[f"`{key}`"] == F.col("_del_key"), "left_anti")
-    present = target.select(F.col(f"`{key}`").alias("pk_value")).distinct()
-    unmatched = deletes.join(present, "pk_value", "left_anti")
-    return EditResult(rows, unmatched)
+    return EditResult(rows, unmatched_requests(target, deletes, key))
 
 
 def rows_from_payloads(requests: DataFrame, schema: T.StructType) -> DataFrame:

@@ -53,24 +53,27 @@ def _partition_filter(parts: DataFrame) -> Column:
     return cond
 
 
-def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.StructType) -> DataFrame:
+def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.StructType,
+                      keys_may_move: bool = False) -> DataFrame:
     """Merge fact rows into the partitioned fact on trip_key.
 
     A batch key replaces its fact row, new keys are added and other rows
     stay. The batch must hold one row per key. Only partitions holding an
-    old or new version of a batch key are read and rewritten.
+    old or new version of a batch key are read and rewritten. A trip's key
+    names its file's month, so its old version lives in the partition of
+    its new one; only when `keys_may_move` is set is the fact's key column
+    scanned to find old versions elsewhere.
     """
     batch = batch.select(*models.FACT_COLUMNS)
     if not wh.exists(table):
         wh.write(batch, table, partition_by=FACT_PARTITIONS)
         return read_fact(wh, table, schema)
     current = read_fact(wh, table, schema)
-    batch_keys = batch.select(FACT_KEY)
-    touched = (
-        batch.select(*FACT_PARTITIONS)
-        .unionByName(current.join(batch_keys, FACT_KEY, "left_semi").select(*FACT_PARTITIONS))
-        .distinct()
-    )
+    touched = batch.select(*FACT_PARTITIONS)
+    if keys_may_move:
+        old = current.join(batch.select(FACT_KEY), FACT_KEY, "left_semi").select(*FACT_PARTITIONS)
+        touched = touched.unionByName(old)
+    touched = touched.distinct()
     affected = current.filter(_partition_filter(touched))
     merged = merge.upsert(affected, batch, FACT_KEY)
     wh.overwrite_partitions(merged.select(*models.FACT_COLUMNS), table, FACT_PARTITIONS)

@@ -112,9 +112,10 @@ class Warehouse:
         before it is read, so such plans are checkpointed first.
         """
         target = self.path(table, schema)
-        if mode == "overwrite" and _reads_path(df, target):
+        exists = path_exists(self.spark, target)
+        if mode == "overwrite" and exists and _reads_path(df, target):
             df = cut_lineage(df)
-        if not path_exists(self.spark, target):
+        if not exists:
             self._created.add(target)
         writer = df.write.mode(mode)
         if partition_by:
