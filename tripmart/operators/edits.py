@@ -319,7 +319,14 @@ def apply_edit_log(target: DataFrame, log: DataFrame, key: str, table_name: str)
         .filter(F.col("column").isin(*since_by_col.keys()))
         .filter(col_since.isNull() | (F.col("_ord") > col_since))
     )
-    groups = rows.select(F.col(f"`{key}`").alias("pk_value"), "_born").distinct()
+    # Only rows whose key has updates need an update map: restrict the
+    # table to those keys (few, broadcast when small) before grouping.
+    updated_keys = broadcast_if_small(entries.select(F.col("pk_value").alias("_k")).distinct())
+    groups = (
+        rows.join(updated_keys, rows[f"`{key}`"] == F.col("_k"), "left_semi")
+        .select(F.col(f"`{key}`").alias("pk_value"), "_born")
+        .distinct()
+    )
     applicable = entries.join(groups, "pk_value").filter(F.col("_born").isNull() | (F.col("_ord") > F.col("_born")))
     latest = applicable.groupBy("pk_value", "_born", "column").agg(
         F.max(F.struct("_ord", "value")).alias("_last")
@@ -327,6 +334,7 @@ def apply_edit_log(target: DataFrame, log: DataFrame, key: str, table_name: str)
     per_row = latest.groupBy(F.col("pk_value").alias("_ukey"), F.col("_born").alias("_uborn")).agg(
         F.map_from_entries(F.collect_list(F.struct("column", F.col("_last.value")))).alias("_set")
     )
+    per_row = broadcast_if_small(per_row)
     joined = rows.join(
         per_row,
         (rows[f"`{key}`"] == F.col("_ukey")) & rows["_born"].eqNullSafe(F.col("_uborn")),

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.operators.joins import broadcast_if_small
+
 
 def latest_per_key(df: DataFrame, key: str, order: Column) -> DataFrame:
     """One row per key: the row with the greatest `order`. Ties are broken
@@ -86,5 +88,8 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, order: Column | None =
         )
     schema = evolved_schema(target.schema, reduced.schema)
     keys = reduced.select(F.col(f"`{key}`").alias("_batch_key")).filter(F.col("_batch_key").isNotNull())
+    # A batch is usually far smaller than its target: when a bounded count
+    # shows it, its keys are broadcast and the target is never shuffled.
+    keys = broadcast_if_small(keys)
     kept = target.join(keys, target[f"`{key}`"] == keys["_batch_key"], "left_anti")
     return widen(kept, schema).unionByName(widen(reduced, schema))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.operators.joins import broadcast_if_small
 from tripmart.plans import incremental
 from tripmart.sources.feeds import land_feed
 from tripmart.sources.tables import LANDING_COLUMNS, LANDING_KEY, YELLOW_FEED_SCHEMA
@@ -43,9 +44,12 @@ def _land_batch(landing_path: str, taxi_type: str):
         # A file delivered twice in one batch lands once.
         landed = land_feed(batch, taxi_type, str(batch_id)).dropDuplicates([LANDING_KEY])
         if path_exists(spark, landing_path):
+            # Keys of this batch that an earlier batch already landed: the
+            # earlier landing is probed with the batch's keys (broadcast when
+            # a bounded count shows they are small), never shuffled whole.
             earlier = spark.read.parquet(landing_path).filter(F.col(BATCH_COLUMN) != batch_id)
-            months = landed.select("_data_year", "_data_month").distinct()
-            seen = earlier.join(F.broadcast(months), ["_data_year", "_data_month"], "left_semi").select(LANDING_KEY)
+            batch_keys = broadcast_if_small(landed.select(F.col(LANDING_KEY).alias("_k")))
+            seen = earlier.join(batch_keys, earlier[LANDING_KEY] == F.col("_k"), "left_semi").select(LANDING_KEY)
             landed = landed.join(seen, LANDING_KEY, "left_anti")
         landed.write.mode("overwrite").parquet(f"{landing_path}/{BATCH_COLUMN}={batch_id}")
 
