@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tripmart.functions.columns import load_time
 from tripmart.operators import merge
 from tripmart.plans import models
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.warehouse import Warehouse, cut_lineage
 
 FACT_PARTITIONS = ["data_year", "data_month"]
 FACT_KEY = "trip_key"
@@ -68,6 +68,9 @@ def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.Str
     if not wh.exists(table):
         wh.write(batch, table, partition_by=FACT_PARTITIONS)
         return read_fact(wh, table, schema)
+    # The batch feeds several steps (partition list, merge, write): write it
+    # once to the shared folder rather than recompute its plan for each.
+    batch = cut_lineage(batch)
     current = read_fact(wh, table, schema)
     touched = batch.select(*FACT_PARTITIONS)
     if keys_may_move:
@@ -75,7 +78,7 @@ def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.Str
         touched = touched.unionByName(old)
     touched = touched.distinct()
     affected = current.filter(_partition_filter(touched))
-    merged = merge.upsert(affected, batch, FACT_KEY)
+    merged = merge.upsert(affected, batch, FACT_KEY, F.col("_loaded_at"))
     wh.overwrite_partitions(merged.select(*models.FACT_COLUMNS), table, FACT_PARTITIONS)
     return read_fact(wh, table, schema)
 
