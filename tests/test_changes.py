@@ -91,3 +91,11 @@ def test_snapshot_profiles(spark):
     assert len(rows["u"].sample) == 3
     assert [(r.position, r.name, r.type) for r in columns.filter("table_name = 't'").orderBy("position").collect()] == [
         (1, "id", "bigint"), (2, "s", "string")]
+
+
+def test_snapshot_of_empty_table_has_empty_sample(spark):
+    df = spark.range(5)
+    profiles, _ = changes.snapshot_tables({"t": df, "empty": df.limit(0)}, "s", dt.datetime(2024, 1, 1), "x")
+    rows = {r.table_name: r for r in profiles.collect()}
+    assert rows["empty"].row_count == 0 and rows["empty"].sample == []
+    assert rows["t"].checksum != rows["empty"].checksum

@@ -170,18 +170,38 @@ def snapshot_tables(
     sample_rows: int = 10,
 ) -> tuple[DataFrame, DataFrame]:
     """Profiles of every table under one snapshot id, time and label, and
-    their ordered columns: (table profiles, column profiles). All tables
-    are profiled in one job, a union of per-table aggregates."""
+    their ordered columns: (table profiles, column profiles).
+
+    All tables are profiled in one job: a union of one-row aggregates
+    (count and fingerprint of every row), and a union of at most
+    `sample_rows` JSON rows per table, joined once by table name.
+    """
     from tripmart.plans.models import timestamp_literal
 
     spark = next(iter(tables.values())).sparkSession
-    profiles = None
+    stats = None
+    samples = None
     for name, df in tables.items():
-        p = profile_table(df, name, sample_rows)
-        profiles = p if profiles is None else profiles.unionByName(p)
+        schema = df.schema
+        one = df.agg(*checksum_aggregates(schema)).select(
+            F.lit(name).alias("table_name"),
+            F.col("_ck_rows").alias("row_count"),
+            F.lit(len(schema.fields)).alias("column_count"),
+            checksum_text(schema).alias("checksum"),
+        )
+        sample = df.limit(sample_rows).select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("j"),
+        )
+        stats = one if stats is None else stats.unionByName(one)
+        samples = sample if samples is None else samples.unionByName(sample)
+    grouped = samples.groupBy("table_name").agg(F.collect_list("j").alias("sample"))
     header = [F.lit(snapshot_id).alias("snapshot_id"), timestamp_literal(taken_at).alias("taken_at"),
               F.lit(label).cast("string").alias("label")]
-    table_profiles = profiles.select(*header, "table_name", "row_count", "column_count", "checksum", "sample")
+    table_profiles = stats.join(grouped, "table_name", "left").select(
+        *header, "table_name", "row_count", "column_count", "checksum",
+        F.coalesce("sample", F.array().cast("array<string>")).alias("sample"),
+    )
     rows = [(snapshot_id, name, pos, col, typ) for name, df in tables.items() for pos, col, typ in column_list(df.schema)]
     column_profiles = spark.createDataFrame(
         rows, "snapshot_id string, table_name string, position int, name string, type string"

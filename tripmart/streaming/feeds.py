@@ -24,9 +24,13 @@ from tripmart.sources.warehouse import Warehouse, path_exists
 
 BATCH_COLUMN = "_batch"
 
+# Files taken per micro-batch: a backlog of arrivals is processed as a
+# series of bounded batches rather than one batch of everything.
+FILES_PER_BATCH = 64
+
 
 def read_feed_stream(spark: SparkSession, source_glob: str, schema: T.StructType = YELLOW_FEED_SCHEMA,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -58,7 +62,7 @@ def _land_batch(landing_path: str, taxi_type: str):
 
 def stream_to_landing(spark: SparkSession, source_glob: str, landing_path: str, checkpoint_path: str,
                       taxi_type: str = "yellow", schema: T.StructType = YELLOW_FEED_SCHEMA,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Land every monthly file not yet processed, once each, and stop.
 
     Returns the landing table as it stands afterwards.
@@ -89,7 +93,7 @@ def _merge_batch(wh: Warehouse, table: str, taxi_type: str):
 
 def stream_to_fact(spark: SparkSession, source_glob: str, wh: Warehouse, table: str, checkpoint_path: str,
                    taxi_type: str = "yellow", schema: T.StructType = YELLOW_FEED_SCHEMA,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Conform, stage and enrich every new monthly file and upsert it into
     the partitioned fact on trip_key; stop when no file is left.
 
