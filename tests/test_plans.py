@@ -3,6 +3,8 @@ broadcast dimensions."""
 
 from __future__ import annotations
 
+import re
+
 from tripmart.jobs import reports, tables, warehouse
 
 
@@ -32,3 +34,28 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     p = plan(reports.fct_daily_trips(spark, sf001))
     read_schema = p.split("ReadSchema: ")[1].split("\n")[0]
     assert "store_and_fwd_flag" not in read_schema and "_dlt_id" not in read_schema
+
+
+def test_latest_versions_reduce_before_the_shuffle(spark, sf001):
+    from tripmart.jobs import loads
+
+    p = plan(loads.latest_trip_versions(spark, sf001))
+    assert "Window" not in p
+    assert p.count("Exchange hashpartitioning") == 1
+    assert "partial_max" in p
+
+
+def test_small_batch_merge_does_not_shuffle_the_target(spark, sf001):
+    from tripmart.functions import load_order
+    from tripmart.operators import merge
+
+    target = spark.read.parquet(f"{sf001}/landed_trips.parquet")
+    batch = spark.read.parquet(f"{sf001}/trip_updates.parquet")
+    p = plan(merge.upsert(target, batch, "unique_id", load_order("_dlt_load_id")))
+    assert re.search(r"BroadcastHashJoin \[[^\]]*\], \[[^\]]*\], LeftAnti, BuildRight", p)
+    assert "SortMergeJoin" not in p
+
+
+def test_reports_combine_map_side(spark, sf001):
+    p = plan(reports.zone_flow_matrix(spark, sf001))
+    assert "partial_count" in p and "partial_sum" in p
