@@ -8,7 +8,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import normalize
 from rows import landing, trip
