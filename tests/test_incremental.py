@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rows import landing, trip
 from tripmart.functions import load_time
 from tripmart.plans import incremental, models
-from tripmart.plans.models import timestamp_literal
+from tripmart.functions.columns import timestamp_literal
 from tripmart.sources.warehouse import Warehouse
 
 

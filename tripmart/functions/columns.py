@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,12 @@ def nan_to_null(c) -> Column:
     """NaN becomes NULL; other values pass."""
     col = as_column(c)
     return F.when(F.isnan(col), F.lit(None)).otherwise(col)
+
+
+def timestamp_literal(value: dt.datetime) -> Column:
+    """An instant as a TIMESTAMP literal, independent of the session zone;
+    a naive datetime is read as UTC."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
+    return F.timestamp_micros(F.lit(micros))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.jobs.loads import sync_table
 from tripmart.jobs.warehouse import landing
 from tripmart.operators import edits
 from tripmart.sources.tables import LANDING_KEY, read_table
@@ -64,11 +65,10 @@ def drop_column(spark: SparkSession, data_dir: str, name: str = "store_and_fwd_f
 def apply_source_edits(spark: SparkSession, data_dir: str, table_name: str = "trips") -> DataFrame:
     """Apply the whole edit log to the editable source in arrival order,
     then publish the source to the landing table."""
-    from tripmart.jobs.loads import sync_table
-
     wh = Warehouse.for_run(spark, "apply_source_edits")
-    source = wh.write(landing(spark, data_dir), table_name, schema="source")
-    result = edits.apply_edit_log(source, read_table(spark, data_dir, "source_edits"), LANDING_KEY, table_name)
+    # The edited source is written once, from the landing rows and the log.
+    result = edits.apply_edit_log(landing(spark, data_dir), read_table(spark, data_dir, "source_edits"),
+                                  LANDING_KEY, table_name)
     wh.write(result.unmatched, "refused_requests", schema="edits")
     wh.write(result.rows, table_name, schema="source")
     sync_table(spark, wh.path(table_name, schema="source"), wh, table_name)

@@ -11,7 +11,7 @@ from tripmart.functions.columns import load_order, load_time
 from tripmart.jobs.warehouse import fact_view, landing, write_warehouse
 from tripmart.operators import quality
 from tripmart.plans import checks, models
-from tripmart.plans.models import timestamp_literal
+from tripmart.functions.columns import timestamp_literal
 from tripmart.sources.tables import LANDING_KEY, read_codes
 from tripmart.sources.warehouse import Warehouse
 

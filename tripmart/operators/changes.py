@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.checksum import checksum_aggregates, checksum_text
+from tripmart.functions.columns import timestamp_literal
 
 TABLE_KEY = ["schema_name", "table_name"]
 
@@ -176,8 +177,6 @@ def snapshot_tables(
     (count and fingerprint of every row), and a union of at most
     `sample_rows` JSON rows per table, joined once by table name.
     """
-    from tripmart.plans.models import timestamp_literal
-
     spark = next(iter(tables.values())).sparkSession
     stats = None
     samples = None

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import timestamp_literal
 from tripmart.functions.keys import (
     UNKNOWN_KEY,
     date_key,
@@ -60,14 +61,6 @@ FACT_COLUMNS = [
 ]
 
 
-def timestamp_literal(value: dt.datetime) -> Column:
-    """An instant as a TIMESTAMP literal, independent of the session zone."""
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
-    return F.timestamp_micros(F.lit(micros))
-
-
 def staging_filter() -> Column:
     """Rows with positive distance, fare and total; NULL fails.
 
