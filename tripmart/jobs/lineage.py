@@ -10,6 +10,7 @@ from tripmart.jobs.warehouse import landing
 from tripmart.operators import changes, lineage
 from tripmart.plans.impact import impact_of_change
 from tripmart.sources.tables import read_table
+from tripmart.sources.warehouse import Warehouse
 
 # The landing source as a build node.
 LANDING_SOURCE_ID = "source.fleet_dw.landing.trips"
@@ -60,4 +61,7 @@ def impact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     after = merged_landing(spark, data_dir, "impact_analysis")
     report = impact_of_change(nodes(spark, data_dir), LANDING_SOURCE_ID,
                               changes.schema_changes(before.schema, after.schema))
+    # Counts by severity, and whether anything changed, go beside the list.
+    wh = Warehouse.for_run(spark, "impact_summary")
+    wh.write(report.summary.withColumn("has_changes", F.lit(report.has_changes)), "impact_summary")
     return report.models

@@ -7,11 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import load_order, load_time
+from tripmart.functions.columns import load_order, load_time, timestamp_literal
 from tripmart.jobs.warehouse import fact_view, landing, write_warehouse
 from tripmart.operators import quality
 from tripmart.plans import checks, models
-from tripmart.functions.columns import timestamp_literal
 from tripmart.sources.tables import LANDING_KEY, read_codes
 from tripmart.sources.warehouse import Warehouse
 
@@ -115,9 +114,12 @@ def test_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landing row with the first staging or validity rule it breaks
-    (NULL if none). Rejected rows are written to a quarantine table."""
+    (NULL if none). Rejected rows are written to a quarantine table with
+    their reason; staging (the `stg_trips` view) reads only accepted rows."""
     land = landing(spark, data_dir)
     flagged = land.withColumn("reason", checks.rejection_reason())
     wh = Warehouse.for_run(spark, "quarantine")
     wh.write(flagged.filter(F.col("reason").isNotNull()), "rejected_trips", schema="quarantine")
+    accepted = flagged.filter(F.col("reason").isNull()).drop("reason")
+    models.stg_trips(accepted).createOrReplaceTempView("stg_trips")
     return flagged.select("unique_id", "_dlt_load_id", "_dlt_id", "reason")

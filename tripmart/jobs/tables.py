@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.jobs.warehouse import landing
 from tripmart.operators import tables
 from tripmart.sources.tables import LANDING_KEY, TRIP_TABLES, read_table
+from tripmart.sources.warehouse import Warehouse
 
 # Ties in landing-table pages and previews are broken by the key, then the
 # load and row ids, so every page is stable.
@@ -45,8 +46,11 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The landing table's columns with types and row count."""
-    return tables.preview(landing(spark, data_dir), LANDING_ORDER, n).columns
+    """The landing table's columns with types and row count; its first n
+    rows in key order are written beside them."""
+    result = tables.preview(landing(spark, data_dir), LANDING_ORDER, n)
+    Warehouse.for_run(spark, "table_preview").write(result.rows, "preview_rows")
+    return result.columns
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str, query: str = REVENUE_BY_CATEGORY_QUERY,
