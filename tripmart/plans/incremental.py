@@ -31,9 +31,16 @@ def read_fact(wh: Warehouse, table: str, schema: T.StructType) -> DataFrame:
     return wh.read(table, table_schema=schema).select(*models.FACT_COLUMNS)
 
 
+def rebalanced(fact: DataFrame) -> DataFrame:
+    """Fact rows grouped by partition for writing, so each month gets a few
+    right-sized files however the input was split; adaptive execution
+    splits a hot month over several tasks and merges small ones."""
+    return fact.hint("rebalance", *FACT_PARTITIONS)
+
+
 def write_partitioned(wh: Warehouse, table: str, fact: DataFrame) -> DataFrame:
     """Write the whole fact partitioned by data year and month."""
-    wh.write(fact.select(*models.FACT_COLUMNS), table, partition_by=FACT_PARTITIONS)
+    wh.write(rebalanced(fact.select(*models.FACT_COLUMNS)), table, partition_by=FACT_PARTITIONS)
     return read_fact(wh, table, fact_schema(fact))
 
 
@@ -79,7 +86,7 @@ def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.Str
     touched = touched.distinct()
     affected = current.filter(_partition_filter(touched))
     merged = merge.upsert(affected, batch, FACT_KEY, F.col("_loaded_at"))
-    wh.overwrite_partitions(merged.select(*models.FACT_COLUMNS), table, FACT_PARTITIONS)
+    wh.overwrite_partitions(rebalanced(merged.select(*models.FACT_COLUMNS)), table, FACT_PARTITIONS)
     return read_fact(wh, table, schema)
 
 
@@ -123,7 +130,7 @@ def reload_months(wh: Warehouse, table: str, landing: DataFrame, months: list[tu
         present = {(r["data_year"], r["data_month"])
                    for r in rebuilt.select(*FACT_PARTITIONS).distinct().collect()}
         if present:
-            wh.overwrite_partitions(rebuilt, table, FACT_PARTITIONS)
+            wh.overwrite_partitions(rebalanced(rebuilt), table, FACT_PARTITIONS)
         for year, month in months:
             if (year, month) not in present:
                 wh.remove_partition(table, {"data_year": year, "data_month": month})
