@@ -104,3 +104,13 @@ def test_warehouse_catalog_lists_every_model(spark, smallest):
     assert rows["stg_trips"].schema_name == "staging" and rows["stg_trips"].kind == "view"
     assert rows["fct_trips"].schema_name == "marts" and rows["fct_trips"].kind == "table"
     assert rows["dim_date"].row_count == 4018 and rows["fct_trips"].column_count == 29
+
+
+def test_gap_checks_find_missing_keys(spark):
+    land = landing(spark, [trip("a", "2023-06-01 08:15:00", "2023-06-01 08:30:00")])
+    calendar = models.dim_date(spark)
+    assert models.calendar_gaps(land, calendar).count() == 0
+    assert [r.date_key for r in models.calendar_gaps(land, calendar.filter("date_key != 20230601")).collect()] == [20230601]
+    spine = models.time_spine(spark)
+    assert models.clock_gaps(land, spine).count() == 0
+    assert models.clock_gaps(land, spine.filter("minute_of_day != 495")).count() == 1

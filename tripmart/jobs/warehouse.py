@@ -44,19 +44,35 @@ def fact_view(spark: SparkSession, data_dir: str, loaded_at: dt.datetime | None
     return models.build_fact(landing(spark, data_dir), loaded_at)
 
 
+def _require_empty(gaps: DataFrame, what: str) -> None:
+    missing = gaps.limit(5).collect()
+    if missing:
+        raise ValueError(f"{what} has no row for {[tuple(r) for r in missing]}")
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar dimension 2020-01-01 to 2030-12-31."""
-    return models.dim_date(spark)
+    """Calendar dimension 2020-01-01 to 2030-12-31, checked to hold a row
+    for every trip date of the landing table inside that span."""
+    calendar = models.dim_date(spark)
+    _require_empty(models.calendar_gaps(landing(spark, data_dir), calendar), "the calendar")
+    return calendar
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time-of-day dimension, one row per minute."""
-    return models.dim_time(spark)
+    """Time-of-day dimension, one row per minute, checked to hold a row for
+    every trip's pickup and drop-off minute."""
+    clock = models.dim_time(spark)
+    minutes = clock.select((F.col("hour_24") * 60 + F.col("minute")).alias("minute_of_day"))
+    _require_empty(models.clock_gaps(landing(spark, data_dir), minutes), "the time dimension")
+    return clock
 
 
 def time_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per minute of the day."""
-    return models.time_spine(spark)
+    """One row per minute of the day, checked to hold every trip's pickup
+    and drop-off minute."""
+    spine = models.time_spine(spark)
+    _require_empty(models.clock_gaps(landing(spark, data_dir), spine), "the time spine")
+    return spine
 
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -314,3 +314,27 @@ def dim_vendor(vendor_codes: DataFrame) -> DataFrame:
         (UNKNOWN_KEY, -1, "Unknown", "UNK"),
         "vendor_key string, vendor_id int, vendor_name string, vendor_abbreviation string",
     )
+
+
+def calendar_gaps(landing: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Pickup and drop-off date keys of the landing table inside the
+    calendar's span that have no calendar row (empty when it covers them).
+    Keys are de-duplicated map-side before meeting the calendar."""
+    keys = landing.select(F.explode(F.array(
+        date_key("tpep_pickup_datetime"), date_key("tpep_dropoff_datetime"))).alias("date_key"))
+    lo = calendar.agg(F.min("date_key")).scalar()
+    hi = calendar.agg(F.max("date_key")).scalar()
+    wanted = keys.filter(F.col("date_key").between(lo, hi)).distinct()
+    return wanted.join(calendar.select("date_key"), "date_key", "left_anti")
+
+
+def clock_gaps(landing: DataFrame, clock: DataFrame) -> DataFrame:
+    """Pickup and drop-off minutes of day (hour * 60 + minute) of the
+    landing table with no row in a minute-of-day clock."""
+    def minute_of_day(c):
+        return (F.hour(c) * 60 + F.minute(c)).cast("int")
+
+    minutes = landing.select(F.explode(F.array(
+        minute_of_day("tpep_pickup_datetime"), minute_of_day("tpep_dropoff_datetime"))).alias("minute_of_day"))
+    wanted = minutes.filter(F.col("minute_of_day").isNotNull()).distinct()
+    return wanted.join(clock.select("minute_of_day"), "minute_of_day", "left_anti")
