@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import load_order
+from tripmart.functions.columns import load_order, load_time
 from tripmart.jobs.warehouse import landing
 from tripmart.operators import merge
 from tripmart.sources import feeds
@@ -136,3 +136,20 @@ def load_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "load_json_records")
     records = infer_json_records(edits, "payload", ["edit_id"], wh.path("payloads", schema="scratch"))
     return wh.write(records, "add_row_records")
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per load batch of the landing table: its load time, rows,
+    distinct trips and the data months it brought, in one aggregate."""
+    land = landing(spark, data_dir)
+    month = F.col("_data_year") * 100 + F.col("_data_month")
+    return land.groupBy("_dlt_load_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("unique_id").alias("trips"),
+        F.min(month).alias("first_month"),
+        F.max(month).alias("last_month"),
+    ).select(
+        "_dlt_load_id",
+        load_time("_dlt_load_id").alias("loaded_at"),
+        "rows", "trips", "first_month", "last_month",
+    )

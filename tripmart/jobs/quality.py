@@ -123,3 +123,19 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = flagged.filter(F.col("reason").isNull()).drop("reason")
     models.stg_trips(accepted).createOrReplaceTempView("stg_trips")
     return flagged.select("unique_id", "_dlt_load_id", "_dlt_id", "reason")
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landing rows per data month and first broken rule, with
+    their share of the month's rows: where and why trips fail to reach
+    the fact. One scan, combined map-side."""
+    land = landing(spark, data_dir).withColumn("reason", checks.rejection_reason())
+    per_month = land.groupBy("_data_year", "_data_month").agg(F.count(F.lit(1)).alias("month_rows"))
+    rejected = (
+        land.filter(F.col("reason").isNotNull())
+        .groupBy("_data_year", "_data_month", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return rejected.join(per_month, ["_data_year", "_data_month"]).select(
+        "_data_year", "_data_month", "reason", "rows", (F.col("rows") / F.col("month_rows")).alias("share")
+    )

@@ -377,6 +377,16 @@ SELECT unique_id, _dlt_load_id, _dlt_id,
 FROM landed_trips
 """
 
+QUARANTINE_SUMMARY_SQL = f"""
+WITH flagged AS ({QUARANTINE_INVALID_TRIPS_SQL.replace("SELECT unique_id, _dlt_load_id, _dlt_id,", "SELECT _data_year, _data_month,")}),
+months AS (SELECT _data_year, _data_month, count(*) AS month_rows FROM flagged GROUP BY 1, 2)
+SELECT f._data_year, f._data_month, f.reason, count(*) AS rows,
+       CAST(count(*) AS DOUBLE) / any_value(m.month_rows) AS share
+FROM flagged f JOIN months m USING (_data_year, _data_month)
+WHERE f.reason IS NOT NULL
+GROUP BY f._data_year, f._data_month, f.reason
+"""
+
 # ---------------------------------------------------------------- loads and edits
 
 _LANDING_SELECT = ", ".join(LANDING_COLUMNS)
@@ -442,6 +452,14 @@ SELECT uid AS unique_id, VendorID AS vendor_id, tpep_pickup_datetime, tpep_dropo
 FROM ids
 """
 
+LOAD_HISTORY_SQL = """
+SELECT _dlt_load_id,
+       make_timestamptz(CAST(CAST(_dlt_load_id AS DECIMAL(24, 6)) * 1000000 AS BIGINT)) AS loaded_at,
+       count(*) AS rows, count(DISTINCT unique_id) AS trips,
+       min(_data_year * 100 + _data_month) AS first_month, max(_data_year * 100 + _data_month) AS last_month
+FROM landed_trips GROUP BY _dlt_load_id
+"""
+
 INGEST_ROW_CAP_SQL = "SELECT * FROM feed_yellow WHERE file_row < 10000"
 
 EXTRACT_TO_PARQUET_SQL = """
@@ -708,6 +726,8 @@ def reference_sql() -> dict[str, str]:
         "check_orphan_locations": CHECK_ORPHAN_LOCATIONS_SQL,
         "check_positive_revenue": CHECK_POSITIVE_REVENUE_SQL,
         "quarantine_invalid_trips": QUARANTINE_INVALID_TRIPS_SQL,
+        "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+        "load_history": LOAD_HISTORY_SQL,
         "latest_trip_versions": LATEST_TRIP_VERSIONS_SQL,
         "load_merge": LOAD_MERGE_SQL,
         "load_append": LOAD_APPEND_SQL,
