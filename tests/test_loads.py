@@ -98,3 +98,25 @@ def test_land_feed_ids_and_names(spark):
     assert row.unique_id == "yellow_2023_4_7"
     assert (row.vendor_id, row.ratecode_id, row._data_year, row._data_month) == (2, None, 2023, 4)
     assert row._dlt_load_id == "1700000000.000000" and row._dlt_id
+
+
+def test_read_monthly_files_adds_file_name_and_position(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tripmart.sources.feeds import read_monthly_files
+    from tripmart.sources.tables import YELLOW_FEED_SCHEMA
+
+    table = pa.table({"VendorID": pa.array([1, 2, 2], pa.int64()), "trip_distance": [2.5, 3.5, 1.0]})
+    paths = []
+    for month in ("2023-01", "2023-02"):
+        path = f"{scratch_dir}/yellow_tripdata_{month}.parquet"
+        pq.write_table(table, path)
+        paths.append(path)
+    feed = read_monthly_files(spark, paths, YELLOW_FEED_SCHEMA)
+    rows = sorted((r.file_row, r.VendorID) for r in feed.filter(F.col("source_file") == "yellow_tripdata_2023-02.parquet").collect())
+    assert rows == [(0, 1), (1, 2), (2, 2)]
+    landed = land_feed(feed, "yellow", "1.0")
+    assert sorted(r.unique_id for r in landed.collect()) == [
+        "yellow_2023_1_0", "yellow_2023_1_1", "yellow_2023_1_2", "yellow_2023_2_0", "yellow_2023_2_1", "yellow_2023_2_2"]
+    assert landed.filter("tpep_pickup_datetime is not null").count() == 0

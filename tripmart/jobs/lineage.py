@@ -30,11 +30,6 @@ def lineage_node_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.node_layers(nodes(spark, data_dir))
 
 
-def latest_fact_node(n: DataFrame):
-    """The greatest id among nodes named 'fct_...', as a scalar subquery."""
-    return n.filter(F.col("name").startswith("fct_")).agg(F.max("id")).scalar()
-
-
 def lineage_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ancestors of the last fact node."""
     n = nodes(spark, data_dir)

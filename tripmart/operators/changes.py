@@ -144,25 +144,6 @@ def column_list(schema: T.StructType) -> list[tuple[int, str, str]]:
     return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
 
 
-def profile_table(df: DataFrame, name: str, sample_rows: int = 10) -> DataFrame:
-    """One profile row of a table: row count, column count, fingerprint of
-    all rows and up to `sample_rows` rows as JSON.
-
-    Count and fingerprint are one aggregate; the sample reads only the
-    first rows it needs.
-    """
-    schema = df.schema
-    stats = df.agg(*checksum_aggregates(schema)).select(
-        F.lit(name).alias("table_name"),
-        F.col("_ck_rows").alias("row_count"),
-        F.lit(len(schema.fields)).alias("column_count"),
-        checksum_text(schema).alias("checksum"),
-    )
-    sample = df.limit(sample_rows).select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("j"))
-    sampled = sample.agg(F.collect_list("j").alias("sample")).select(F.lit(name).alias("table_name"), "sample")
-    return stats.join(sampled, "table_name")
-
-
 def snapshot_tables(
     tables: dict[str, DataFrame],
     snapshot_id: str,
