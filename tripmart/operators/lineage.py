@@ -107,15 +107,17 @@ def reachable(links: DataFrame, start: Column | str, steps_per_round: int = STEP
     return visited.join(start_row, "id", "left_anti")
 
 
-def upstream(nodes: DataFrame, start) -> DataFrame:
-    """All ancestors of a node: ids reached by following depends_on."""
-    e = edges(nodes)
+def upstream(nodes: DataFrame, start, edge_list: DataFrame | None = None) -> DataFrame:
+    """All ancestors of a node: ids reached by following depends_on.
+    `edge_list` is `edges(nodes)` when the caller already has it."""
+    e = edges(nodes) if edge_list is None else edge_list
     return reachable(e.select(F.col("target").alias("src"), F.col("source").alias("dst")), start)
 
 
-def downstream(nodes: DataFrame, start) -> DataFrame:
-    """All descendants of a node: nodes reached by following dependents."""
-    e = edges(nodes)
+def downstream(nodes: DataFrame, start, edge_list: DataFrame | None = None) -> DataFrame:
+    """All descendants of a node: nodes reached by following dependents.
+    `edge_list` is `edges(nodes)` when the caller already has it."""
+    e = edges(nodes) if edge_list is None else edge_list
     found = reachable(e.select(F.col("source").alias("src"), F.col("target").alias("dst")), start)
     return found.join(nodes.select("id"), "id", "left_semi")
 
@@ -128,10 +130,12 @@ def select_nodes(nodes: DataFrame, node: str, direction: str = "both") -> DataFr
         raise ValueError(f"unknown direction {direction!r}")
     present = nodes.filter(F.col("id") == node).select("id")
     parts = [present.select("id", F.lit("self").alias("relation"))]
+    # Both walks read the same edge list: derive and write it once.
+    shared = cut_lineage(edges(nodes)) if direction == "both" else None
     if direction in ("both", "up"):
-        parts.append(upstream(nodes, node).select("id", F.lit("upstream").alias("relation")))
+        parts.append(upstream(nodes, node, shared).select("id", F.lit("upstream").alias("relation")))
     if direction in ("both", "down"):
-        parts.append(downstream(nodes, node).select("id", F.lit("downstream").alias("relation")))
+        parts.append(downstream(nodes, node, shared).select("id", F.lit("downstream").alias("relation")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
