@@ -48,9 +48,11 @@ def layer(resource_type: Column, name: Column, path: Column, fqn: Column) -> Col
     )
 
 
-def node_layers(nodes: DataFrame) -> DataFrame:
-    """Every node with its layer and the sorted ids of its dependents."""
-    dependents = edges(nodes).groupBy(F.col("source").alias("id")).agg(
+def node_layers(nodes: DataFrame, edge_list: DataFrame | None = None) -> DataFrame:
+    """Every node with its layer and the sorted ids of its dependents.
+    `edge_list` is `edges(nodes)` when the caller already has it."""
+    e = edges(nodes) if edge_list is None else edge_list
+    dependents = e.groupBy(F.col("source").alias("id")).agg(
         F.array_sort(F.collect_set("target")).alias("dependents")
     )
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators import lineage
+from tripmart.sources.warehouse import cut_lineage
 
 SEVERITY_REASONS = {
     "high": "Uses columns that may have been removed from source",
@@ -41,8 +42,10 @@ def impact_of_change(nodes: DataFrame, source_id: str, schema_change: dict[str,
     """Every model downstream of `source_id`, all with the severity of the
     change; downstream models are listed even when nothing changed."""
     severity = severity_of(schema_change)
-    affected = lineage.downstream(nodes, source_id)
-    layers = lineage.node_layers(nodes).select("id", "layer")
+    # The walk and the layer lookup read the same edge list: write it once.
+    edge_list = cut_lineage(lineage.edges(nodes))
+    affected = lineage.downstream(nodes, source_id, edge_list)
+    layers = lineage.node_layers(nodes, edge_list).select("id", "layer")
     models = (
         nodes.filter(F.col("resource_type") == "model")
         .join(affected, "id", "left_semi")
