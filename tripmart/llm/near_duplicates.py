@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
@@ -64,8 +64,9 @@ def _branches(paths: np.ndarray, tokens: np.ndarray, share: float) -> tuple[np.n
 
 
 def _profiles(docs: DataFrame, shingle: int, share: float) -> DataFrame:
-    """(id, n, low, high, tokens, nodes): size and fingerprint of the shingle
-    set, its minwise tokens and its nodes at the first depth."""
+    """(id, n, low, high, tokens, sketch, nodes): size and fingerprint of the
+    shingle set, its minwise tokens, the last bit of each of them, and its nodes at
+    the first depth."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,10 +90,19 @@ def _profiles(docs: DataFrame, shingle: int, share: float) -> DataFrame:
                     nodes = np.split(paths[order].view(np.int64), np.cumsum(np.bincount(doc, minlength=len(sets)))[:-1])
                 yield pa.record_batch({
                     "id": part.column("id"), "n": pa.array(sizes, pa.int64()), "low": low.view(np.int64), "high": high.view(np.int64),
-                    "tokens": pa.array([x.tobytes() for x in tokens], pa.binary()), "nodes": pa.array(nodes, pa.list_(pa.int64())),
+                    "tokens": pa.array([x.tobytes() for x in tokens], pa.binary()),
+                    "sketch": np.packbits((tokens & 1).astype(bool), axis=1).view(np.int64).ravel(), "nodes": pa.array(nodes, pa.list_(pa.int64())),
                 })
 
-    return docs.mapInArrow(profile, "id long, n long, low long, high long, tokens binary, nodes array<long>")
+    return docs.mapInArrow(profile, "id long, n long, low long, high long, tokens binary, sketch long, nodes array<long>")
+
+
+def _alike(a: str, b: str, percent: float, errors: float) -> Column:
+    """Whether two sketches allow for a similarity of `percent`: tokens that do not
+    agree differ in their last bit half of the time. `errors`: standard errors that
+    the share of differing bits may lie above what is expected."""
+    share = (1 - percent / 100) / 2
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= TOKENS * share + errors * (TOKENS * share * (1 - share)) ** 0.5
 
 
 def _close(pairs: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
@@ -159,18 +169,20 @@ def _confirmed(close: DataFrame, texts: DataFrame, shingle: int, percent: int) -
     )
 
 
-def _pairs_within(nodes: DataFrame) -> DataFrame:
-    """All pairs a < b that share a node, each once however many they share."""
+def _pairs_within(nodes: DataFrame, percent: float) -> DataFrame:
+    """All pairs a < b with similar sketches that share a node, each once however
+    many they share."""
     own = nodes.groupBy("id").agg(F.collect_list("node").alias("own"))
-    sides = nodes.select("node", "id").join(own, "id")
+    sides = nodes.select("node", "id", "sketch").join(own, "id")
+    once = F.array_min(F.array_intersect("own_a", "own_b")) == F.col("node")
     return (
-        sides.toDF("a", "node", "own_a").join(sides.toDF("b", "node", "own_b"), "node")
-        .where((F.col("a") < F.col("b")) & (F.array_min(F.array_intersect("own_a", "own_b")) == F.col("node"))).select("a", "b")
+        sides.toDF("a", "node", "sketch_a", "own_a").join(sides.toDF("b", "node", "sketch_b", "own_b"), "node")
+        .where((F.col("a") < F.col("b")) & _alike("sketch_a", "sketch_b", percent, 4) & once).select("a", "b")
     )
 
 
 def _shared_nodes(nodes: DataFrame) -> DataFrame:
-    """(node, id, size) of nodes with two documents or more."""
+    """(node, id, sketch, size) of nodes with two documents or more."""
     nodes = nodes.distinct()
     return cut_lineage(nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node"))
 
@@ -209,9 +221,9 @@ def near_duplicates(
     key = ["n", "low", "high"]
     sets = cut_lineage(
         profiles.where("n > 0").groupBy(*key)
-        .agg(F.min(F.struct("id", "tokens", "nodes")).alias("first")).select(*key, "first.*")
+        .agg(F.min(F.struct("id", "tokens", "sketch", "nodes")).alias("first")).select(*key, "first.*")
     )
-    open_nodes = _shared_nodes(sets.select(F.explode("nodes").alias("node"), "id"))
+    open_nodes = _shared_nodes(sets.select(F.explode("nodes").alias("node"), "id", "sketch"))
     texts = cut_lineage(texts.join(open_nodes.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
 
     def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,21 +232,23 @@ def near_duplicates(
                 part = batch.slice(begin, 4096)
                 tokens = unpacked(part.column("tokens"), np.uint32).reshape(-1, TOKENS)
                 at, paths = _branches(column(part, "node").view(np.uint64), tokens, share)
-                yield pa.record_batch({"node": paths.view(np.int64), "id": column(part, "id")[at]})
+                yield pa.record_batch({"node": paths.view(np.int64), "id": column(part, "id")[at], "sketch": column(part, "sketch")[at]})
 
+    sketches = sets.select("id", "sketch")
     components, links, pending, small = None, None, None, SMALL_NODE
     while True:
         large = open_nodes.where(F.col("size") > small)
-        leaders = large.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(LEADERS))).agg(F.min("id").alias("b")).select("node", "b")
-        pairs = _pairs_within(open_nodes.where(F.col("size") <= small)).union(
-            large.select("node", F.col("id").alias("a")).join(leaders, "node").where("a != b").select("a", "b")
+        leaders = large.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(LEADERS))).agg(F.min(F.struct(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))).alias("leader")).select("node", "leader.*")
+        pairs = _pairs_within(open_nodes.where(F.col("size") <= small), percent).union(
+            large.select("node", F.col("id").alias("a"), "sketch").join(leaders, "node")
+            .where((F.col("a") != F.col("b")) & _alike("sketch", "sketch_b", percent, 4)).select("a", "b")
         )
         close = _close(pairs, sets, percent)
         found = _confirmed(close if pending is None else close.union(pending), texts, shingle, percent)
         if links is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             components = connected_components(links)
-        placed = _unconnected(large.select("node", "id"), leaders, links, components)
+        placed = _unconnected(large.select("node", "id"), leaders.select("node", "b"), links, components)
         if placed.isEmpty():
             break
         # A member with a link to a leader can only be linked with documents at
@@ -243,11 +257,16 @@ def near_duplicates(
         apart, led = placed.where("apart"), placed.where("NOT apart AND leader IS NOT NULL")
         one = led.groupBy("id").agg(F.min("leader").alias("leader"))
         heads = led.select("node", "id").join(one, "id").select("node", "leader").distinct()
-        around = _close(apart.select("node", F.col("id").alias("a")).join(heads.toDF("node", "b"), "node").select("a", "b"), sets, 2 * percent - 100)
+        around = (
+            apart.select("node", "id").join(sketches, "id").toDF("a", "node", "sketch_a")
+            .join(heads.join(sketches.toDF("leader", "sketch_b"), "leader").withColumnRenamed("leader", "b"), "node")
+            .where(_alike("sketch_a", "sketch_b", 2 * percent - 100, 2.5)).select("a", "b")
+        )
+        around = _close(around, sets, 2 * percent - 100)
         around = around.union(around.select("b", "a")).toDF("id", "key").join(apart.select("id").distinct(), "id", "left_semi")
         pending = _close_across(around.select("key", "id"), one.select(F.col("leader").alias("key"), "id"), sets, percent).distinct()
-        deeper = placed.where("apart OR leader IS NULL").join(sets.select("id", "tokens"), "id").select("node", "id", "tokens")
-        open_nodes, small = _shared_nodes(deeper.mapInArrow(below, "node long, id long")), BLOCK
+        deeper = placed.where("apart OR leader IS NULL").join(sets.select("id", "tokens", "sketch"), "id").select("node", "id", "tokens", "sketch")
+        open_nodes, small = _shared_nodes(deeper.mapInArrow(below, "node long, id long, sketch long")), BLOCK
 
     joined = (
         profiles.select("id", *key).dropDuplicates(["id"]).join(sets.select(*key, F.col("id").alias("first")), key, "left")
