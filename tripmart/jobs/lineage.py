@@ -55,7 +55,8 @@ def impact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     before = landing(spark, data_dir)
     after = merged_landing(spark, data_dir, "impact_analysis")
     report = impact_of_change(nodes(spark, data_dir), LANDING_SOURCE_ID,
-                              changes.schema_changes(before.schema, after.schema))
+                              changes.schema_changes(before.schema, after.schema),
+                              count_changed=before.count() != after.count())
     # Counts by severity, and whether anything changed, go beside the list.
     wh = Warehouse.for_run(spark, "impact_summary")
     wh.write(report.summary.withColumn("has_changes", F.lit(report.has_changes)), "impact_summary")

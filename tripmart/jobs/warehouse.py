@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.keys import resolve_dimension_key as resolve_key
 from tripmart.plans import models
 from tripmart.sources.tables import read_codes, read_table
-from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.warehouse import Warehouse, shared_dir
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,13 +202,21 @@ def build_warehouse(spark: SparkSession, data_dir: str, loaded_at: dt.datetime |
 def register_in_catalog(spark: SparkSession, wh: Warehouse, written: dict[str, DataFrame]) -> None:
     """Make every model visible in Spark's catalog under its layer's
     database: written models as external Parquet tables over their
-    folders, views as temporary views (their plans stay lazy)."""
+    folders, views as temporary views (their plans stay lazy).
+
+    A table of the same name is replaced only if its files lie where these jobs
+    write; any other is left alone and the call fails."""
     for name, schema_name, materialization in MODEL_LAYOUT:
         if materialization == "view":
             written[name].createOrReplaceTempView(name)
             continue
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema_name}`")
-        spark.sql(f"DROP TABLE IF EXISTS `{schema_name}`.`{name}`")
+        if spark.catalog.tableExists(f"{schema_name}.{name}"):
+            about = spark.sql(f"DESCRIBE FORMATTED `{schema_name}`.`{name}`")
+            location = about.where("col_name = 'Location'").first()
+            if not location or f"{shared_dir(spark).removeprefix('file:').lstrip('/')}/runs/" not in location["data_type"]:
+                raise ValueError(f"{schema_name}.{name} exists and was not written by this job")
+            spark.sql(f"DROP TABLE `{schema_name}`.`{name}`")
         spark.catalog.createTable(f"{schema_name}.{name}", path=wh.path(name, schema_name), source="parquet")
 
 

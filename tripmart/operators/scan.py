@@ -1,6 +1,7 @@
 """Running totals in a global order, computed without a single-task window.
 
-Rows are range-partitioned on the order into buckets. Within a bucket a
+Rows are range-partitioned on the order into buckets and written once, so that every
+later use sees the same rows in the same bucket. Within a bucket a
 window gives running values; the buckets' own totals (one row per bucket)
 give each bucket's offset. Only the bucket totals are combined in one place,
 and there are as many of them as buckets, whatever the data size.
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from tripmart.sources.warehouse import cut_lineage
 
 
 def running_totals(
@@ -19,7 +20,6 @@ def running_totals(
     order: list[Column],
     sums: dict[str, Column] | None = None,
     maxes: dict[str, Column] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Add inclusive running sums and maxima, in the global `order`.
 
@@ -31,11 +31,9 @@ def running_totals(
     sums = sums or {}
     maxes = maxes or {}
     inputs = {f"_v_{n}": e for n, e in {**sums, **maxes}.items()}
-    ranged = (
-        df.withColumns(inputs)
-        .repartitionByRange(buckets, *order)
-        .withColumn("_bucket", F.spark_partition_id())
-    )
+    # Range bounds come from a sample, which another use of this plan could draw
+    # differently; hence the written copy.
+    ranged = cut_lineage(df.withColumns(inputs).repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()))
     w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = ranged.withColumns(
         {**{f"_in_{n}": F.sum(f"_v_{n}").over(w) for n in sums},

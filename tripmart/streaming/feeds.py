@@ -12,7 +12,7 @@ name adds nothing either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,11 +42,17 @@ def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     return spark.read.parquet(landing_path).select(*LANDING_COLUMNS)
 
 
+def _load_id() -> Column:
+    """Load id of a batch: its processing time in unix seconds, as other loads
+    have, so that incremental loads see streamed rows as new."""
+    return (F.unix_micros(F.current_timestamp()) / F.lit(1e6)).cast("decimal(24,6)").cast("string")
+
+
 def _land_batch(landing_path: str, taxi_type: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # A file delivered twice in one batch lands once.
-        landed = land_feed(batch, taxi_type, str(batch_id)).dropDuplicates([LANDING_KEY])
+        landed = land_feed(batch, taxi_type, str(batch_id)).withColumn("_dlt_load_id", _load_id()).dropDuplicates([LANDING_KEY])
         if path_exists(spark, landing_path):
             # Keys of this batch that an earlier batch already landed: the
             # earlier landing is probed with the batch's keys (broadcast when
@@ -82,9 +88,7 @@ def stream_to_landing(spark: SparkSession, source_glob: str, landing_path: str,
 
 def _merge_batch(wh: Warehouse, table: str, taxi_type: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The batch's load id is its processing time, in unix seconds.
-        load_id = (F.unix_micros(F.current_timestamp()) / F.lit(1e6)).cast("decimal(24,6)").cast("string")
-        landed = land_feed(batch, taxi_type, str(batch_id)).withColumn("_dlt_load_id", load_id)
+        landed = land_feed(batch, taxi_type, str(batch_id)).withColumn("_dlt_load_id", _load_id())
         rows = incremental.latest_fact_rows(landed)
         incremental.upsert_partitions(wh, table, rows, incremental.fact_schema(rows))
 
@@ -111,4 +115,6 @@ def stream_to_fact(spark: SparkSession, source_glob: str, wh: Warehouse, table:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return wh.read(table).select(*incremental.models.FACT_COLUMNS)
+    # Partition columns are read back in the types that they were written with.
+    no_rows = incremental.latest_fact_rows(land_feed(spark.createDataFrame([], schema), taxi_type, "0"))
+    return incremental.read_fact(wh, table, incremental.fact_schema(no_rows))
