@@ -74,10 +74,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, id_column:
             for w in words_of(batch.column("text"), ALPHANUMERIC):
                 labels, places = [set() for _ in range(w.rows)], [[] for _ in range(w.rows)]
                 for label, sequence in exact:
-                    hit = w.whole_windows(len(sequence))
+                    hits = np.flatnonzero((w.hash == sequence[0]) & w.whole_windows(len(sequence)))
                     for i, value in enumerate(sequence):
-                        hit[: len(hit) - i] &= w.hash[i:] == value
-                    for at in np.flatnonzero(hit):
+                        hits = hits[w.hash[hits + i] == value]
+                    for at in hits:
                         row = int(np.searchsorted(w.first, at, "right") - 1)
                         labels[row].add(label)
                         places[row].append(int(at - w.first[row]))
