@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.llm.labelled import labelled_sample
-from tripmart.llm.words import ALPHANUMERIC, Words, mix, words_of
+from tripmart.llm.words import ALPHANUMERIC, Words, mix, unpacked, words_of
 
 SAMPLE_ROWS = 12_000
 WORD_BITS, PAIR_BITS = 20, 22
@@ -45,7 +45,11 @@ def _before(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (mix((before.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    out = np.empty(len(words), np.int32)
+    for at in range(0, len(words), 1 << 18):  # in parts, for small temporary arrays
+        part = slice(at, at + (1 << 18))
+        out[part] = mix((before[part].astype(np.uint64) << np.uint64(32)) | words[part].astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)
+    return out
 
 
 @dataclass
@@ -100,10 +104,14 @@ def _word_ids(words: Words) -> np.ndarray:
 
 def _counted(words: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     words, stems = words
-    before, classes = _before(words, first), np.repeat(toxic, np.diff(first))
+    before, classes = _before(words, first), np.repeat(toxic.astype(np.int8), np.diff(first))
     pairs, size = _pairs(before, words), 1 << WORD_BITS
-    _, types = np.unique(pairs, return_index=True)
-    follows, stem_follows = np.bincount(words[types], minlength=size) + 0.5, np.bincount(stems[types], minlength=size) + 0.5
+    # The words of each pair, by its place in the table: no sorting of all pairs.
+    types = np.flatnonzero(np.bincount(pairs, minlength=1 << PAIR_BITS))
+    parts = np.zeros((3, 1 << PAIR_BITS), np.uint32)
+    for part, values in zip(parts, (before, words, stems)):
+        part[pairs] = values
+    follows, stem_follows = (np.bincount(x[types], minlength=size) + 0.5 for x in parts[1:])
     stem_share = stem_follows / stem_follows.sum()
     word, left, stem, context, backoff, pair = [], [], [], [], [], []
     for c in (0, 1):
@@ -114,15 +122,15 @@ def _counted(words: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> Toxicit
         left.append(1 - n.sum())
         stem.append(by_stem / stem_share + 1 - by_stem.sum())
         seen = np.bincount(before[own], minlength=size) + PRIOR
-        _, types, counts = np.unique(pairs[own], return_index=True, return_counts=True)
-        used = np.bincount(before[own][types], np.maximum(counts - DISCOUNT, 0), size)
+        counts = np.bincount(pairs[own], minlength=1 << PAIR_BITS)
+        used = np.bincount(parts[0], np.maximum(counts - DISCOUNT, 0), size)
         context.append(seen)
         backoff.append(np.clip(1 - used / seen, 0.02, 1))  # pairs may share a place
-        pair.append(np.bincount(pairs[own], minlength=1 << PAIR_BITS))
+        pair.append(np.minimum(counts, 65535).astype(np.uint16))
     as_floats = lambda x: np.array(x, np.float32)
     return ToxicityModel(
         as_floats(word), as_floats(follows / follows.sum()), as_floats(context), as_floats(backoff), as_floats(stem),
-        np.minimum(pair, 65535).astype(np.uint16), left, np.zeros(2 + len(WINDOWS)),
+        np.array(pair), left, np.zeros(2 + len(WINDOWS)),
     )
 
 
@@ -133,23 +141,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
 
     def word_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [x.tobytes() for w in words_of(batch.column("text"), ALPHANUMERIC) for x in np.split(_word_ids(w), w.first[1:-1], axis=1)]
-            yield pa.record_batch({"label": batch.column("label"), "words": pa.array(ids, pa.binary())})
+            ids = [(x[0].tobytes(), x[1].tobytes()) for w in words_of(batch.column("text"), ALPHANUMERIC) for x in np.split(_word_ids(w), w.first[1:-1], axis=1)]
+            yield pa.record_batch({"label": batch.column("label"), "words": pa.array([x for x, _ in ids], pa.binary()), "stems": pa.array([x for _, x in ids], pa.binary())})
 
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", rows, learn_from)
-    sample = sample.orderBy("doc_id").select(F.col("label").cast("int").alias("label"), "text").mapInArrow(word_ids, "label int, words binary").toArrow()
-    toxic = sample["label"].to_numpy()
-    texts = [np.frombuffer(x.as_py(), np.uint32).reshape(2, -1) for x in sample["words"]]
+    sample = sample.orderBy("doc_id").select(F.col("label").cast("int").alias("label"), "text").mapInArrow(word_ids, "label int, words binary, stems binary").toArrow()
+    toxic, fitted = sample["label"].to_numpy(), np.arange(len(sample)) % 3 != 0
 
-    def part(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        own = [texts[i] for i in rows]
-        return np.concatenate([np.zeros((2, 0), np.uint32), *own], axis=1), np.append(0, np.cumsum([x.shape[1] for x in own])).astype(np.int64), toxic[rows]
+    def part(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = sample.filter(pa.array(kept))
+        counts = np.array([len(x.as_buffer()) // 4 for x in own["words"]], np.int64)
+        return np.stack([unpacked(own[x], np.uint32) for x in ("words", "stems")]), np.append(0, np.cumsum(counts)), toxic[kept]
 
-    rows_of = np.arange(len(texts))
-    model = _counted(*part(rows_of[rows_of % 3 != 0]))
-    words, first, y = part(rows_of[rows_of % 3 == 0])
+    model = _counted(*part(fitted))
+    words, first, y = part(~fitted)
     if len(y) and len(set(y.tolist())) == 2:
-        x = model.features(words, first)
+        cuts = [*range(0, len(y), 256), len(y)]
+        x = np.concatenate([model.features(words[:, first[a] : first[b]], first[a : b + 1] - first[a]) for a, b in zip(cuts, cuts[1:])])
         scale = np.maximum(x.std(axis=0), 1e-9)
         scale[0] = 1
         x, w = x / scale, np.zeros(x.shape[1])
