@@ -165,6 +165,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
             w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), x.T @ (y - p) - 0.1 * w)
         model.weights = w / scale
+    del sample, words
+    pa.default_memory_pool().release_unused()
     return model
 
 
