@@ -9,7 +9,8 @@ normalised log-likelihoods, over the whole text and over its most toxic windows,
 so that a few insults stand out in a long text too; a logistic curve turns them
 into a probability.
 
-Counts live in hashed tables of fixed size, which bounds what is broadcast.
+Spark counts the word pairs of a bounded labelled sample. Counts live in hashed
+tables of fixed size, which bounds what reaches the driver and is broadcast.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.llm.labelled import labelled_sample
 from tripmart.llm.words import ALPHANUMERIC, Words, mix, unpacked, words_of
+from tripmart.sources.warehouse import cut_lineage
 
 SAMPLE_ROWS = 12_000
 WORD_BITS, PAIR_BITS = 20, 22
@@ -45,15 +48,11 @@ def _before(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    out = np.empty(len(words), np.int32)
-    for at in range(0, len(words), 1 << 18):  # in parts, for small temporary arrays
-        part = slice(at, at + (1 << 18))
-        out[part] = mix((before[part].astype(np.uint64) << np.uint64(32)) | words[part].astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)
-    return out
+    return (mix((before.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int32)
 
 
 @dataclass
-class ToxicityModel:
+class ClassModels:
     word: np.ndarray  # (class, word): probability from the word's own counts
     shared: np.ndarray  # (word): probability left to lower orders, by shared counts
     context: np.ndarray  # (class, word): how often it precedes a word
@@ -61,7 +60,6 @@ class ToxicityModel:
     stem: np.ndarray  # (class, stem): how much likelier the stem is than in both
     pair: np.ndarray  # (class, pair): counts
     left: list[float]  # (class): probability that word counts leave to stems
-    weights: np.ndarray
 
     def differences(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-likelihood of each word under the toxic less the ordinary model,
@@ -92,8 +90,14 @@ class ToxicityModel:
                 out[full, 2 + i] = np.maximum.reduceat((sums[np.minimum(at + n, stop)] - sums[at]) / n, starts)
         return out
 
+
+@dataclass
+class ToxicityModel:
+    classes: Broadcast  # of ClassModels
+    weights: np.ndarray  # of the logistic curve
+
     def probability(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.features(words, first) @ self.weights, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.classes.value.features(words, first) @ self.weights, -30, 30)))
 
 
 def _word_ids(words: Words) -> np.ndarray:
@@ -102,36 +106,50 @@ def _word_ids(words: Words) -> np.ndarray:
     return (np.stack([words.hash, stems]) >> np.uint64(64 - WORD_BITS)).astype(np.uint32)
 
 
-def _counted(words: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    words, stems = words
-    before, classes = _before(words, first), np.repeat(toxic.astype(np.int8), np.diff(first))
-    pairs, size = _pairs(before, words), 1 << WORD_BITS
-    # The words of each pair, by its place in the table: no sorting of all pairs.
-    types = np.flatnonzero(np.bincount(pairs, minlength=1 << PAIR_BITS))
-    parts = np.zeros((3, 1 << PAIR_BITS), np.uint32)
-    for part, values in zip(parts, (before, words, stems)):
-        part[pairs] = values
-    follows, stem_follows = (np.bincount(x[types], minlength=size) + 0.5 for x in parts[1:])
+def _pair_counts(sample: DataFrame) -> DataFrame:
+    """(before, word, stem, ordinary, toxic): how often texts of each class hold
+    a word after another."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, stems, first = _sample_words(batch)
+            before = _before(words, first)
+            toxic = np.repeat(batch.column("label").to_numpy(), np.diff(first))
+            _, at, pair = np.unique((before.astype(np.int64) << WORD_BITS) | words, return_index=True, return_inverse=True)
+            by_class = np.bincount(2 * pair + toxic, minlength=2 * len(at)).reshape(-1, 2).astype(np.int64)
+            columns = {"before": before[at], "word": words[at], "stem": stems[at]}
+            yield pa.record_batch({k: v.astype(np.int32) for k, v in columns.items()} | {"ordinary": by_class[:, 0].copy(), "toxic": by_class[:, 1].copy()})
+
+    parts = sample.mapInArrow(count, "before int, word int, stem int, ordinary long, toxic long")
+    return parts.groupBy("before", "word", "stem").agg(*(F.sum(x).cast("int").alias(x) for x in ("ordinary", "toxic")))
+
+
+def _sample_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words and stems of all texts, and where each text's words begin."""
+    words, stems = (unpacked(batch.column(x), np.uint32) for x in ("words", "stems"))
+    counts = [len(x.as_buffer()) // 4 for x in batch.column("words")]
+    return words, stems, np.append(0, np.cumsum(counts, dtype=np.int64))
+
+
+def _class_models(pairs: pa.Table) -> ClassModels:
+    before, words, stems = (pairs[x].to_numpy() for x in ("before", "word", "stem"))
+    places, size = _pairs(before, words), 1 << WORD_BITS
+    follows, stem_follows = (np.bincount(x, minlength=size) + 0.5 for x in (words, stems))
     stem_share = stem_follows / stem_follows.sum()
     word, left, stem, context, backoff, pair = [], [], [], [], [], []
-    for c in (0, 1):
-        own = classes == c
-        discounted = lambda x: np.maximum(np.bincount(x[own], minlength=size) - DISCOUNT, 0) / max(own.sum(), 1)
+    for name in ("ordinary", "toxic"):
+        counts = pairs[name].to_numpy()
+        discounted = lambda x: np.maximum(np.bincount(x, counts, size) - DISCOUNT, 0) / max(counts.sum(), 1)
         n, by_stem = discounted(words), discounted(stems)
-        word.append(n)
+        word.append(n.astype(np.float32))
         left.append(1 - n.sum())
-        stem.append(by_stem / stem_share + 1 - by_stem.sum())
-        seen = np.bincount(before[own], minlength=size) + PRIOR
-        counts = np.bincount(pairs[own], minlength=1 << PAIR_BITS)
-        used = np.bincount(parts[0], np.maximum(counts - DISCOUNT, 0), size)
-        context.append(seen)
-        backoff.append(np.clip(1 - used / seen, 0.02, 1))  # pairs may share a place
-        pair.append(np.minimum(counts, 65535).astype(np.uint16))
-    as_floats = lambda x: np.array(x, np.float32)
-    return ToxicityModel(
-        as_floats(word), as_floats(follows / follows.sum()), as_floats(context), as_floats(backoff), as_floats(stem),
-        np.array(pair), left, np.zeros(2 + len(WINDOWS)),
-    )
+        stem.append((by_stem / stem_share + 1 - by_stem.sum()).astype(np.float32))
+        seen = np.bincount(before, counts, size) + PRIOR
+        used = np.bincount(before, np.maximum(counts - DISCOUNT, 0), size)
+        context.append(seen.astype(np.float32))
+        backoff.append(np.clip(1 - used / seen, 0.02, 1).astype(np.float32))
+        pair.append(np.minimum(np.bincount(places, counts, 1 << PAIR_BITS), 65535).astype(np.uint16))
+    return ClassModels(np.array(word), (follows / follows.sum()).astype(np.float32), np.array(context), np.array(backoff), np.array(stem), np.array(pair), left)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -142,32 +160,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
     def word_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [(x[0].tobytes(), x[1].tobytes()) for w in words_of(batch.column("text"), ALPHANUMERIC) for x in np.split(_word_ids(w), w.first[1:-1], axis=1)]
-            yield pa.record_batch({"label": batch.column("label"), "words": pa.array([x for x, _ in ids], pa.binary()), "stems": pa.array([x for _, x in ids], pa.binary())})
+            yield pa.record_batch({
+                "label": batch.column("label"), "counted": batch.column("counted"),
+                "words": pa.array([x for x, _ in ids], pa.binary()), "stems": pa.array([x for _, x in ids], pa.binary()),
+            })
 
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", rows, learn_from)
-    sample = sample.orderBy("doc_id").select(F.col("label").cast("int").alias("label"), "text").mapInArrow(word_ids, "label int, words binary, stems binary").toArrow()
-    toxic, fitted = sample["label"].to_numpy(), np.arange(len(sample)) % 3 != 0
-
-    def part(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        own = sample.filter(pa.array(kept))
-        counts = np.array([len(x.as_buffer()) // 4 for x in own["words"]], np.int64)
-        return np.stack([unpacked(own[x], np.uint32) for x in ("words", "stems")]), np.append(0, np.cumsum(counts)), toxic[kept]
-
-    model = _counted(*part(fitted))
-    words, first, y = part(~fitted)
-    if len(y) and len(set(y.tolist())) == 2:
-        cuts = [*range(0, len(y), 256), len(y)]
-        x = np.concatenate([model.features(words[:, first[a] : first[b]], first[a : b + 1] - first[a]) for a, b in zip(cuts, cuts[1:])])
+    sample = sample.select(F.col("label").cast("int").alias("label"), (F.pmod(F.hash("doc_id"), F.lit(3)) != 0).alias("counted"), "text")
+    sample = cut_lineage(sample.mapInArrow(word_ids, "label int, counted boolean, words binary, stems binary"))
+    classes = docs.sparkSession.sparkContext.broadcast(_class_models(_pair_counts(sample.where("counted")).toArrow()))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 256):
+                part = batch.slice(begin, 256)
+                words, stems, first = _sample_words(part)
+                found = classes.value.features(np.stack([words, stems]), first)
+                yield pa.record_batch({"label": part.column("label"), "features": pa.array(list(found), pa.list_(pa.float64()))})
+
+    known = sample.where("NOT counted").mapInArrow(features, "label int, features array<double>").orderBy("features", "label").toArrow()
+    y, width = known["label"].to_numpy(), 2 + len(WINDOWS)
+    weights = np.zeros(width)
+    if len(set(y.tolist())) == 2:
+        x = np.array(known["features"].to_pylist())
         scale = np.maximum(x.std(axis=0), 1e-9)
         scale[0] = 1
-        x, w = x / scale, np.zeros(x.shape[1])
+        x = x / scale
         for _ in range(30):  # Newton steps, lightly regularised
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), x.T @ (y - p) - 0.1 * w)
-        model.weights = w / scale
-    del sample, words
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(width), x.T @ (y - p) - 0.1 * weights)
+        weights /= scale
     pa.default_memory_pool().release_unused()
-    return model
+    return ToxicityModel(classes, weights)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "toxicity", below: float | None = None) -> DataFrame:
@@ -175,12 +199,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "tex
     without words, empty or NULL, get the curve's value for no evidence. A column
     that is already named `score_column` is replaced. With `below`, only rows
     that score less are returned. Rows never move."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop(score_column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.probability(_word_ids(w), w.first) for w in words_of(batch.column(text_column), ALPHANUMERIC)]
+            found = [model.probability(_word_ids(w), w.first) for w in words_of(batch.column(text_column), ALPHANUMERIC)]
             scores = np.concatenate([np.zeros(0), *found])
             out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, score_column])
             yield out if below is None else out.filter(pa.array(scores < below))
