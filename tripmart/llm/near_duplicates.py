@@ -181,6 +181,18 @@ def _pairs_within(nodes: DataFrame, percent: float) -> DataFrame:
     )
 
 
+def _pairs_with_leaders(members: DataFrame, leaders: DataFrame, percent: float) -> DataFrame:
+    """Each member a with every leader b of any of its nodes, if their sketches are
+    similar. Nodes of one group have mostly the same leaders, so these are
+    gathered by member before there is a row for each pair."""
+    by_node = leaders.groupBy("node").agg(F.collect_list(F.struct("b", "sketch_b")).alias("leaders"))
+    met = (
+        members.join(by_node, "node").groupBy(F.col("id").alias("a"), "sketch")
+        .agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("leaders"))
+    )
+    return met.select("a", "sketch", F.inline("leaders")).where((F.col("a") != F.col("b")) & _alike("sketch", "sketch_b", percent, 4)).select("a", "b")
+
+
 def _shared_nodes(nodes: DataFrame) -> DataFrame:
     """(node, id, sketch, size) of nodes with two documents or more."""
     nodes = nodes.distinct()
@@ -239,10 +251,7 @@ def near_duplicates(
     while True:
         large = open_nodes.where(F.col("size") > small)
         leaders = large.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(LEADERS))).agg(F.min(F.struct(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))).alias("leader")).select("node", "leader.*")
-        pairs = _pairs_within(open_nodes.where(F.col("size") <= small), percent).union(
-            large.select("node", F.col("id").alias("a"), "sketch").join(leaders, "node")
-            .where((F.col("a") != F.col("b")) & _alike("sketch", "sketch_b", percent, 4)).select("a", "b")
-        )
+        pairs = _pairs_within(open_nodes.where(F.col("size") <= small), percent).union(_pairs_with_leaders(large, leaders, percent))
         close = _close(pairs, sets, percent)
         found = _confirmed(close if pending is None else close.union(pending), texts, shingle, percent)
         if links is None or not found.isEmpty():
