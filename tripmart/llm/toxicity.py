@@ -131,25 +131,39 @@ def _sample_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     return words, stems, np.append(0, np.cumsum(counts, dtype=np.int64))
 
 
-def _class_models(pairs: pa.Table) -> ClassModels:
-    before, words, stems = (pairs[x].to_numpy() for x in ("before", "word", "stem"))
-    places, size = _pairs(before, words), 1 << WORD_BITS
-    follows, stem_follows = (np.bincount(x, minlength=size) + 0.5 for x in (words, stems))
+def _class_models(pairs: DataFrame) -> ClassModels:
+    """Tables from the counts of all word pairs. Spark adds these up by word, by stem
+    and by the word before; only pairs that outweigh the discount are sent singly."""
+    names = ("ordinary", "toxic")
+
+    def added_up(column: str) -> np.ndarray:
+        """(different pairs, occurrences in each class, those beyond the discount)
+        at the place of each value of `column`."""
+        beyond = [F.sum(F.greatest(F.col(x) - DISCOUNT, F.lit(0.0))) for x in names]
+        sums = [F.count("*"), *(F.sum(x) for x in names), *beyond]
+        rows = pairs.groupBy(column).agg(*(x.cast("float").alias(f"sum{i}") for i, x in enumerate(sums))).toArrow()
+        out = np.zeros((len(sums), 1 << WORD_BITS), np.float32)
+        for i, own in enumerate(out):
+            own[rows[column].to_numpy()] = rows[f"sum{i}"].to_numpy()
+        return out
+
+    words, stems, before = (added_up(x) for x in ("word", "stem", "before"))
+    follows, stem_follows = words[0] + np.float32(0.5), stems[0] + np.float32(0.5)
     stem_share = stem_follows / stem_follows.sum()
-    word, left, stem, context, backoff, pair = [], [], [], [], [], []
-    for name in ("ordinary", "toxic"):
-        counts = pairs[name].to_numpy()
-        discounted = lambda x: np.maximum(np.bincount(x, counts, size) - DISCOUNT, 0) / max(counts.sum(), 1)
-        n, by_stem = discounted(words), discounted(stems)
-        word.append(n.astype(np.float32))
-        left.append(1 - n.sum())
-        stem.append((by_stem / stem_share + 1 - by_stem.sum()).astype(np.float32))
-        seen = np.bincount(before, counts, size) + PRIOR
-        used = np.bincount(before, np.maximum(counts - DISCOUNT, 0), size)
-        context.append(seen.astype(np.float32))
-        backoff.append(np.clip(1 - used / seen, 0.02, 1).astype(np.float32))
-        pair.append(np.minimum(np.bincount(places, counts, 1 << PAIR_BITS), 65535).astype(np.uint16))
-    return ClassModels(np.array(word), (follows / follows.sum()).astype(np.float32), np.array(context), np.array(backoff), np.array(stem), np.array(pair), left)
+    word, left, stem, context, backoff = [], [], [], [], []
+    for c in (1, 2):
+        total = max(words[c].sum(dtype=np.float64), 1)
+        n, by_stem = (np.maximum(x[c] - np.float32(DISCOUNT), 0) / np.float32(total) for x in (words, stems))
+        word.append(n)
+        left.append(float(1 - n.sum(dtype=np.float64)))
+        stem.append(by_stem / stem_share + np.float32(1 - by_stem.sum(dtype=np.float64)))
+        context.append(before[c] + np.float32(PRIOR))
+        backoff.append(np.clip(1 - before[2 + c] / context[-1], 0.02, 1))
+    often = pairs.where((F.col("ordinary") > DISCOUNT) | (F.col("toxic") > DISCOUNT)).select("before", "word", *names).toArrow()
+    places, pair = _pairs(often["before"].to_numpy(), often["word"].to_numpy()), np.zeros((2, 1 << PAIR_BITS), np.uint16)
+    for own, name in zip(pair, names):  # of pairs that share a place, the most frequent counts
+        np.maximum.at(own, places, np.minimum(often[name].to_numpy(), 65535).astype(np.uint16))
+    return ClassModels(np.array(word), follows / follows.sum(), np.array(context), np.array(backoff), np.array(stem), pair, left)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -168,7 +182,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None =
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", rows, learn_from)
     sample = sample.select(F.col("label").cast("int").alias("label"), (F.pmod(F.hash("doc_id"), F.lit(3)) != 0).alias("counted"), "text")
     sample = cut_lineage(sample.mapInArrow(word_ids, "label int, counted boolean, words binary, stems binary"))
-    classes = docs.sparkSession.sparkContext.broadcast(_class_models(_pair_counts(sample.where("counted")).toArrow()))
+    classes = docs.sparkSession.sparkContext.broadcast(_class_models(cut_lineage(_pair_counts(sample.where("counted")))))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
