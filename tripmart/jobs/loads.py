@@ -89,6 +89,13 @@ def ingest_trip_month(spark: SparkSession, data_dir: str, load_id: str = DEFAULT
     return wh.write(landed, "trips")
 
 
+def land_taxi_types(spark: SparkSession, data_dir: str, load_id: str = DEFAULT_LOAD_ID) -> DataFrame:
+    """Land the monthly files of every taxi type in one table that keeps all
+    columns of each."""
+    landed = feeds.land_feeds({t: read_table(spark, data_dir, f"feed_{t}") for t in ("yellow", "green", "fhvhv")}, load_id)
+    return Warehouse.for_run(spark, "land_taxi_types").write(landed, "trips")
+
+
 def ingest_row_cap(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
     """The first n rows of each monthly yellow file."""
     return feeds.cap_rows_per_file(read_yellow_feed(spark, data_dir), n)

@@ -11,7 +11,7 @@ from tripmart.functions.columns import load_order, load_time, timestamp_literal
 from tripmart.jobs.warehouse import fact_view, landing, write_warehouse
 from tripmart.operators import quality
 from tripmart.plans import checks, models
-from tripmart.sources.tables import LANDING_KEY, read_codes
+from tripmart.sources.tables import LANDING_KEY, read_codes, read_table
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -139,3 +139,31 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.join(per_month, ["_data_year", "_data_month"]).select(
         "_data_year", "_data_month", "reason", "rows", (F.col("rows") / F.col("month_rows")).alias("share")
     )
+
+
+# Spellings that reports expect of payment type names.
+PAYMENT_NAMES = ["Credit Card", "Cash", "No Charge", "Dispute", "Unknown", "Voided Trip"]
+
+
+def check_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One test of each kind over part of a table, with rows tested and failed."""
+    land, june = landing(spark, data_dir), F.col("_data_month") == 6
+    payment_types = models.dim_payment_type(read_codes(spark, data_dir, "payment_codes"))
+    vendors = read_codes(spark, data_dir, "vendor_codes")
+    return quality.scoped_counts({
+        "unique": (land, june, quality.is_unique("unique_id")),
+        "not_null": (land, F.col("payment_type") != 0, quality.is_not_null("passenger_count")),
+        "accepted_values": (payment_types, F.col("payment_type_key") != "-1", quality.is_accepted("payment_type_name", PAYMENT_NAMES)),
+        "relationships": (land, june, quality.refers_to("vendor_id", vendors, "vendor_id")),
+        "expression": (land, F.col("payment_type") == 2, quality.holds(F.col("total_amount") >= 0)),
+    })
+
+
+def find_repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows that deliver a trip again, each with the trip's first row."""
+    out = None
+    for taxi_type in ("yellow", "green", "fhvhv"):
+        repeats = quality.repeated_rows(read_table(spark, data_dir, f"feed_{taxi_type}"), ["source_file", "file_row"])
+        repeats = repeats.select(F.lit(taxi_type).alias("taxi_type"), "*")
+        out = repeats if out is None else out.unionByName(repeats)
+    return out

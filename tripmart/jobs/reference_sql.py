@@ -691,6 +691,28 @@ FROM tagged GROUP BY id
 """
 
 
+SURROGATE_KEY_SQL = """
+SELECT unique_id, _dlt_id, md5(coalesce(CAST(vendor_id AS VARCHAR), '') || '|' || coalesce(CAST(pu_location_id AS VARCHAR), '')
+       || '|' || coalesce(CAST(do_location_id AS VARCHAR), '') || '|' || coalesce(store_and_fwd_flag, '')) AS surrogate_key
+FROM landed_trips
+"""
+
+CHECK_SCOPED_SQL = """
+SELECT 'unique' AS check_name, count(*) AS rows_in_scope, count(*) FILTER (unique_id IS NOT NULL AND n > 1) AS failures
+FROM (SELECT unique_id, count(*) OVER (PARTITION BY unique_id) AS n FROM landed_trips WHERE _data_month = 6)
+UNION ALL
+SELECT 'not_null', count(*), count(*) FILTER (passenger_count IS NULL) FROM landed_trips WHERE payment_type <> 0
+UNION ALL
+SELECT 'accepted_values', count(*), count(*) FILTER (payment_type_name NOT IN ('Credit Card', 'Cash', 'No Charge', 'Dispute', 'Unknown', 'Voided Trip'))
+FROM payment_codes WHERE payment_type_code IS NOT NULL
+UNION ALL
+SELECT 'relationships', count(*), count(*) FILTER (vendor_id NOT IN (SELECT vendor_id FROM vendor_codes WHERE vendor_id IS NOT NULL))
+FROM landed_trips WHERE _data_month = 6
+UNION ALL
+SELECT 'expression', count(*), count(*) FILTER (total_amount < 0) FROM landed_trips WHERE payment_type = 2
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -753,4 +775,6 @@ def reference_sql() -> dict[str, str]:
         "lineage_upstream": LINEAGE_UPSTREAM_SQL,
         "lineage_downstream": LINEAGE_DOWNSTREAM_SQL,
         "lineage_select": LINEAGE_SELECT_SQL,
+        "surrogate_key": SURROGATE_KEY_SQL,
+        "check_scoped": CHECK_SCOPED_SQL,
     }

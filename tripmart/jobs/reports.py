@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.functions.columns import load_order
 from tripmart.jobs.warehouse import fact_view, landing
+from tripmart.operators import merge
 from tripmart.plans import models, reports
 from tripmart.sources.feeds import union_feeds
-from tripmart.sources.tables import read_codes, read_table
+from tripmart.sources.tables import LANDING_KEY, read_codes, read_table
 
 
 def fct_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,11 @@ def approx_distinct_zones_per_day(spark: SparkSession, data_dir: str) -> DataFra
 def approx_fare_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, p90 and p99 fare per data month."""
     return reports.approx_fare_quantiles_by_month(landing(spark, data_dir))
+
+
+def restated_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the update batch changes in the trips and revenue of each day."""
+    order = load_order("_dlt_load_id")
+    before = merge.latest_per_key(landing(spark, data_dir), LANDING_KEY, order)
+    after = merge.upsert(before, read_table(spark, data_dir, "trip_updates"), LANDING_KEY, order)
+    return reports.restated_days(models.build_fact(before), models.build_fact(after))

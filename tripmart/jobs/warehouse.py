@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import resolve_dimension_key as resolve_key
+from tripmart.functions.keys import surrogate_key as hashed_key
 from tripmart.plans import models
+from tripmart.sources import feeds
 from tripmart.sources.tables import read_codes, read_table
 from tripmart.sources.warehouse import Warehouse, shared_dir
 
@@ -38,6 +40,16 @@ def fct_trips(spark: SparkSession, data_dir: str, loaded_at: dt.datetime | None
     return wh.write(fact, "fct_trips", schema="marts")
 
 
+def fct_all_taxi_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trip fact over yellow, green and high-volume hire trips."""
+    trips = feeds.union_feeds({t: feeds.without_nan(read_table(spark, data_dir, f"feed_{t}")) for t in ("yellow", "green", "fhvhv")})
+    named = trips.withColumns({
+        "unique_id": feeds.trip_row_id(F.col("taxi_type")),
+        "data_year": feeds.file_year("source_file"), "data_month": feeds.file_month("source_file"),
+    })
+    return Warehouse.for_run(spark, "fct_all_taxi_types").write(models.all_types_fact(named), "fct_all_taxi_types", schema="marts")
+
+
 def fact_view(spark: SparkSession, data_dir: str, loaded_at: dt.datetime | None = None) -> DataFrame:
     """The fact as a lazy plan over the landing table, for reports that
     read it in the same job rather than from a written table."""
@@ -115,6 +127,15 @@ def resolve_dimension_key(spark: SparkSession, data_dir: str, default=None) -> D
     )
 
 
+def surrogate_key(
+    spark: SparkSession, data_dir: str,
+    fields: tuple[str, ...] = ("vendor_id", "pu_location_id", "do_location_id", "store_and_fwd_flag"),
+) -> DataFrame:
+    """A hashed key over text and integer fields for every landing row; a NULL
+    field keeps its place."""
+    return landing(spark, data_dir).select("unique_id", "_dlt_id", hashed_key(*fields).alias("surrogate_key"))
+
+
 # Models of the warehouse, their layer schema and how they are materialized.
 MODEL_LAYOUT = [
     ("raw_trips", "raw", "view"),

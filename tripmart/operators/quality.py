@@ -8,6 +8,9 @@ once, with partial aggregation before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,3 +129,58 @@ def expression_failures(df: DataFrame, rules: list[tuple[str, Column, Column | N
              for i, (name, _, _) in enumerate(rules)]
     return counts.select(F.inline(F.array(*pairs)))
 
+
+# Tests for `scoped_counts`: each takes rows and gives one row (rows_in_scope, failures).
+
+
+def _tally(rows: DataFrame, fails: Column) -> DataFrame:
+    return rows.agg(F.count("*").alias("rows_in_scope"), F.count_if(F.coalesce(fails, F.lit(False))).alias("failures"))
+
+
+def _tally_values(values: DataFrame, fails: Column) -> DataFrame:
+    """The same for rows counted by value (value, n)."""
+    failures = F.sum(F.when(F.col("value").isNotNull() & fails, F.col("n")))
+    return values.agg(*[F.coalesce(x, F.lit(0)).alias(name) for x, name in ((F.sum("n"), "rows_in_scope"), (failures, "failures"))])
+
+
+def _by_value(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+
+
+def is_unique(column: str) -> Callable[[DataFrame], DataFrame]:
+    """Fails every row whose value occurs more than once."""
+    return lambda rows: _tally_values(_by_value(rows, column), F.col("n") > 1)
+
+
+def is_not_null(column: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: _tally(rows, F.col(column).isNull())
+
+
+def is_accepted(column: str, values: list) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: _tally(rows, ~F.col(column).isin(*values))
+
+
+def refers_to(column: str, parents: DataFrame, parent_column: str) -> Callable[[DataFrame], DataFrame]:
+    keys = parents.select(F.col(parent_column).alias("value"), F.lit(True).alias("known")).distinct()
+    return lambda rows: _tally_values(_by_value(rows, column).join(keys, "value", "left"), F.col("known").isNull())
+
+
+def holds(predicate: Column) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: _tally(rows, ~predicate)
+
+
+def scoped_counts(tests: dict[str, tuple[DataFrame, Column, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """(check_name, rows_in_scope, failures) for each named (table, condition,
+    test). A test sees the rows whose condition is true and no others."""
+    counts = [test(rows.filter(scope)).select(F.lit(name).alias("check_name"), "rows_in_scope", "failures") for name, (rows, scope, test) in tests.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def repeated_rows(df: DataFrame, position: list[str]) -> DataFrame:
+    """Rows equal to an earlier one in all columns but `position`, which orders
+    them: their position, and as first_* that of the first such row. Only
+    content that repeats is joined back to the rows."""
+    content = F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in position]).alias("content")
+    rows = df.select(content, F.struct(*position).alias("at"))
+    first = rows.groupBy("content").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return rows.join(first, "content").where("at > first").select("at.*", *[F.col(f"first.{c}").alias(f"first_{c}") for c in position])

@@ -60,16 +60,13 @@ def _partition_filter(parts: DataFrame) -> Column:
     return cond
 
 
-def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.StructType,
-                      keys_may_move: bool = False) -> DataFrame:
+def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.StructType) -> DataFrame:
     """Merge fact rows into the partitioned fact on trip_key.
 
     A batch key replaces its fact row, new keys are added and other rows
-    stay. The batch must hold one row per key. Only partitions holding an
-    old or new version of a batch key are read and rewritten. A trip's key
-    names its file's month, so its old version lives in the partition of
-    its new one; only when `keys_may_move` is set is the fact's key column
-    scanned to find old versions elsewhere.
+    stay. The batch must hold one row per key. A trip's key names its file's
+    month, so its old version lives in the partition of its new one: only the
+    partitions of the batch are read and rewritten.
     """
     batch = batch.select(*models.FACT_COLUMNS)
     if not wh.exists(table):
@@ -79,12 +76,7 @@ def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.Str
     # once to the shared folder rather than recompute its plan for each.
     batch = cut_lineage(batch)
     current = read_fact(wh, table, schema)
-    touched = batch.select(*FACT_PARTITIONS)
-    if keys_may_move:
-        old = current.join(batch.select(FACT_KEY), FACT_KEY, "left_semi").select(*FACT_PARTITIONS)
-        touched = touched.unionByName(old)
-    touched = touched.distinct()
-    affected = current.filter(_partition_filter(touched))
+    affected = current.filter(_partition_filter(batch.select(*FACT_PARTITIONS).distinct()))
     merged = merge.upsert(affected, batch, FACT_KEY, F.col("_loaded_at"))
     wh.overwrite_partitions(rebalanced(merged.select(*models.FACT_COLUMNS)), table, FACT_PARTITIONS)
     return read_fact(wh, table, schema)
@@ -137,3 +129,14 @@ def reload_months(wh: Warehouse, table: str, landing: DataFrame, months: list[tu
     finally:
         rebuilt.unpersist()
     return read_fact(wh, table, fact_schema(rebuilt))
+
+
+def full_refresh(wh: Warehouse, table: str, landing: DataFrame) -> DataFrame:
+    """Replace the fact by one built from nothing. Returns, for each trip that
+    the old fact held, the rows that the new one has for it (0: dropped)."""
+    rebuilt = cut_lineage(models.build_fact(landing))
+    counts = rebuilt.groupBy(FACT_KEY).agg(F.count("*").alias("refresh_rows"))
+    kept = wh.read(table).select(FACT_KEY, "trip_id").join(counts, FACT_KEY, "left").na.fill(0, ["refresh_rows"])
+    kept = cut_lineage(kept)
+    write_partitioned(wh, table, rebuilt)
+    return kept

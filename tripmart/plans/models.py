@@ -169,6 +169,33 @@ def build_fact(landing: DataFrame, loaded_at=None) -> DataFrame:
     return fct_trips(int_trips_enriched(stg_trips(landing), loaded_at))
 
 
+def all_types_fact(trips: DataFrame) -> DataFrame:
+    """Fact rows of conformed trips of any taxi type, which have `unique_id`,
+    `data_year` and `data_month` besides the conformed columns. High-volume
+    hire trips have no total, so only theirs is not tested."""
+    total = (F.col("taxi_type") == "fhvhv") | (F.col("total_amount") > 0)
+    valid = (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0) & total & validity_filter()
+    duration = minute_boundaries("pickup_datetime", "dropoff_datetime")
+    return trips.filter(valid).select(
+        surrogate_key("unique_id").alias("trip_key"),
+        date_key("pickup_datetime").alias("pickup_date_key"),
+        time_key("pickup_datetime").alias("pickup_time_key"),
+        date_key("dropoff_datetime").alias("dropoff_date_key"),
+        time_key("dropoff_datetime").alias("dropoff_time_key"),
+        nullable_foreign_key("pickup_location_id").alias("pickup_location_key"),
+        nullable_foreign_key("dropoff_location_id").alias("dropoff_location_key"),
+        nullable_foreign_key("payment_type").alias("payment_type_key"),
+        nullable_foreign_key("vendor_id").alias("vendor_key"),
+        F.col("unique_id").alias("trip_id"),
+        "taxi_type",
+        "hvfhs_license_num",
+        F.col("trip_distance").alias("trip_distance_miles"),
+        duration.alias("trip_duration_minutes"),
+        trip_speed_mph("trip_distance", duration).alias("trip_speed_mph"),
+        "fare_amount", "tip_amount", "tolls_amount", "total_amount", "data_year", "data_month",
+    )
+
+
 # ---------------------------------------------------------------- spines
 
 

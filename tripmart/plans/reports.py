@@ -206,3 +206,14 @@ def approx_fare_quantiles_by_month(landing: DataFrame, accuracy: int = 10000) ->
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup day in two versions of the fact. Each is
+    reduced to one row a day before they meet."""
+    sides = []
+    for fact, side in ((before, "before"), (after, "after")):
+        day = fact.groupBy("pickup_date_key").agg(F.count("*").alias(f"trips_{side}"), money_sum("total_amount").alias(f"revenue_{side}"))
+        sides.append(day)
+    both = sides[0].join(sides[1], "pickup_date_key", "full_outer")
+    return both.select("pickup_date_key", "trips_before", "trips_after", "revenue_before", "revenue_after").na.fill(0)

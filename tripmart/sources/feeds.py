@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tripmart.functions.columns import nan_to_null
 from tripmart.functions.names import normalized_names
+from tripmart.operators.merge import append_evolving
 from tripmart.sources.tables import LANDING_COLUMNS, LANDING_SCHEMA
 
 FEED_FILE_PATTERN = r"([a-z]+)_tripdata_(\d{4})-(\d{2})"
@@ -42,6 +43,12 @@ def file_month(source_file) -> Column:
     return F.regexp_extract(c, FEED_FILE_PATTERN, 3).cast("bigint")
 
 
+def trip_row_id(taxi_type, source_file="source_file", file_row="file_row") -> Column:
+    """`{type}_{year}_{month}_{row}`, the month unpadded."""
+    parts = [file_year(source_file), file_month(source_file), F.col(file_row)]
+    return F.concat_ws("_", taxi_type, *[p.cast("string") for p in parts])
+
+
 def land_feed(feed: DataFrame, taxi_type: str, load_id: str) -> DataFrame:
     """Feed rows as landing rows.
 
@@ -63,9 +70,7 @@ def land_feed(feed: DataFrame, taxi_type: str, load_id: str) -> DataFrame:
         renamed.append(c.alias(new))
     year = file_year("source_file")
     month = file_month("source_file")
-    unique_id = F.concat_ws(
-        "_", F.lit(taxi_type), year.cast("string"), month.cast("string"), F.col("file_row").cast("string")
-    )
+    unique_id = trip_row_id(F.lit(taxi_type))
     landed = feed.select(
         unique_id.alias("unique_id"),
         *renamed,
@@ -78,8 +83,20 @@ def land_feed(feed: DataFrame, taxi_type: str, load_id: str) -> DataFrame:
     return conform_to_landing(landed)
 
 
+def land_feeds(feeds: dict[str, DataFrame], load_id: str) -> DataFrame:
+    """The feeds of several taxi types (by type) as one landing table. Columns
+    of one name are shared, in the type of the landing table or else of the
+    first feed; a column that a feed lacks is NULL in its rows."""
+    out = None
+    for taxi_type, feed in feeds.items():
+        landed = land_feed(feed, taxi_type, load_id)
+        out = landed if out is None else append_evolving(out, landed)
+    return out
+
+
 def conform_to_landing(df: DataFrame) -> DataFrame:
-    """Landing columns in landing order and types; missing ones are NULL."""
+    """Landing columns in landing order and types, missing ones NULL; all other
+    columns follow unchanged."""
     present = set(df.columns)
     cols = []
     for f in LANDING_SCHEMA.fields:
@@ -87,7 +104,7 @@ def conform_to_landing(df: DataFrame) -> DataFrame:
             cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(f"`{c}`") for c in df.columns if c not in LANDING_COLUMNS])
 
 
 def cap_rows_per_file(feed: DataFrame, n: int) -> DataFrame:
@@ -158,6 +175,11 @@ FEED_COLUMN_MAPS = {
 }
 
 
+def without_nan(feed: DataFrame) -> DataFrame:
+    """The feed with NULL for every NaN."""
+    return feed.select(*[nan_to_null(c).alias(c) if t in ("double", "float") else F.col(c) for c, t in feed.dtypes])
+
+
 def conform_feed(feed: DataFrame, taxi_type: str, column_map: dict[str, str] | None = None) -> DataFrame:
     """One feed in the conformed trip schema; unmapped columns are NULL."""
     mapping = column_map if column_map is not None else FEED_COLUMN_MAPS[taxi_type]
