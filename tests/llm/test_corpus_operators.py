@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripmart.llm import language_model
 from tripmart.llm.bpe import encode_texts
 from tripmart.llm.contamination import find_contamination, without_contamination
 from tripmart.llm.labelled import remainder
@@ -106,6 +107,18 @@ def test_language_model(docs, texts):
         assert r.score < 0
 
 
+def test_language_model_filter_in_parts(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 1 << 12)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    monkeypatch.setattr(language_model, "BITS_PER_BYTE", 4.0)
+    whole = {r.doc_id: r.score for r in score_texts(docs, F.lit(True)).collect()}
+    monkeypatch.setattr(language_model, "PART_BYTES", 1 << 12)
+    _, parts, _ = language_model.fit_language_model(docs.select("doc_id", "text"))
+    assert len(parts) > 3 and all(p.value.nbytes <= 1 << 12 for p in parts)
+    assert 8 * sum(p.value.nbytes for p in parts) >= 4 * size
+    assert {r.doc_id: r.score for r in score_texts(docs, F.lit(True)).collect()} == pytest.approx(whole, rel=1e-12)
+
+
 def test_token_ids_round_trip(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)

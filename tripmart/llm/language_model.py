@@ -5,6 +5,8 @@ logarithmic scale. An n-gram of level j is in the filter j times, as (n-gram, 1)
 (n-gram, j); probing for one level after the other until one is missing gives its
 count back. The filter is made in segments, one for each group of n-grams, where the
 group is counted; only these segments pass the driver on their way to the workers.
+It grows with the text and is broadcast in parts of bounded size. A worker looks up
+the n-grams of a run of documents in one part after the other, and holds one at a time.
 
 Besides, every text gets an exact additive unigram score. Words with at least one in
 `1 / COMMON` of all occurrences, of which there can be no more than `1 / COMMON`, are
@@ -15,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +30,11 @@ from tripmart.sources.warehouse import cut_lineage
 
 BASE = 1.25
 PROBES = 3
-# Filter bits for each byte of text, and the most in all: what is broadcast stays
-# below 64 MB, at a rising share of false positives beyond some 700 MB of text.
-BITS_PER_BYTE, MOST_BITS = 0.75, 1 << 29
+BITS_PER_BYTE = 0.75
 GROUP_BYTES = 8 << 20
+# Bytes of the filter in one broadcast, and of text looked up for each time that a
+# worker reads all of several parts.
+PART_BYTES, RUN_BYTES = 64 << 20, 32 << 20
 COMMON = 2.0**-21
 # Weight of the word's own probability beside the counts after its predecessor.
 PRIOR = 500.0
@@ -64,9 +69,22 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, mix(before * np.uint64(0xC2B2AE3D27D4EB4F) + tokens), first
 
 
+def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches, put together until they hold `size` bytes."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(x.nbytes for x in held) >= size:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 @dataclass
 class Model:
-    filter: np.ndarray  # (segment, byte)
+    segments: np.ndarray  # place of each bucket's segment in the filter; -1: none
+    part: int  # segments in each part of the filter
     common: np.ndarray  # hashes of common words, sorted
     common_counts: np.ndarray
     total: int
@@ -75,31 +93,36 @@ class Model:
 
     @property
     def groups(self) -> int:
-        return len(self.filter) // 2
-
-    def estimate(self, grams: np.ndarray, kind: int) -> np.ndarray:
-        """Counts of distinct n-grams (kind 0: words, 1: pairs), by probing."""
-        out, level = np.zeros(len(grams), np.int64), 1
-        segment = 2 * (grams % np.uint64(self.groups)).astype(np.int64) + kind
-        left, size = np.arange(len(grams)), self.filter.shape[1] * 8
-        while len(left) and level < len(_ESTIMATES):
-            bits = _bits(grams[left], level, size)
-            found = np.all(self.filter[segment[left], bits >> 3] >> (bits & 7).astype(np.uint8) & 1, axis=0)
-            left = left[found]
-            out[left] = level
-            level += 1
-        return _ESTIMATES[out]
+        return len(self.segments) // 2
+
+    def estimate(self, grams: list[np.ndarray], kinds: list[int], parts: list[Broadcast]) -> list[np.ndarray]:
+        """Counts of the n-grams in each array (kind 0: words, 1: pairs), by probing."""
+        places = np.concatenate([self.segments[2 * (x % np.uint64(self.groups)).astype(np.int64) + kind] for x, kind in zip(grams, kinds)])
+        every, out = np.concatenate(grams), np.zeros(len(places), np.int64)
+        for i, part in enumerate(parts):
+            left, level = np.flatnonzero(places // self.part == i), 1
+            table = part.value
+            while len(left) and level < len(_ESTIMATES):
+                bits = _bits(every[left], level, table.shape[1] * 8)
+                found = np.all(table[places[left] % self.part, bits >> 3] >> (bits & 7).astype(np.uint8) & 1, axis=0)
+                left = left[found]
+                out[left] = level
+                level += 1
+            if len(parts) > 1 and getattr(part, "_path", None):
+                # A broadcast keeps its value once read; without it, it reads anew.
+                del table, part._value
+        return np.split(_ESTIMATES[out], np.cumsum([len(x) for x in grams])[:-1])
 
     def log_probability(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
 
 
-def fit_language_model(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all `docs` (id, text), and the exact word counts as packed
-    arrays (bucket, hashes, counts)."""
+def fit_language_model(docs: DataFrame) -> tuple[Model, list[Broadcast], DataFrame]:
+    """The model of all `docs` (id, text), the parts of its filter, and the exact
+    word counts as packed arrays (bucket, hashes, counts)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(1 + size // GROUP_BYTES)
-    segment = int(min(max(size * BITS_PER_BYTE, 1 << 16), MOST_BITS) // (2 * groups) // 8 + 1)
+    segment = int(max(size * BITS_PER_BYTE, 1 << 16) // (2 * groups) // 8 + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,14 +157,18 @@ def fit_language_model(docs: DataFrame) -> tuple[Model, DataFrame]:
             kept = counts >= max(total * COMMON, 1)
             yield pa.record_batch({"hash": unpacked(batch.column("hashes"), np.uint64)[kept].view(np.int64), "n": counts[kept]})
 
-    table = np.zeros((2 * groups, segment), np.uint8)
-    for row in counted.select("bucket", "segment").toLocalIterator():
-        table[row.bucket] = np.frombuffer(row.segment, np.uint8)
+    places, part = np.full(2 * groups, -1), max(PART_BYTES // segment, 1)
+    rows = enumerate(counted.select("bucket", "segment").toLocalIterator())
+    parts = []
+    for some in batched(rows, part):
+        places[[row.bucket for _, row in some]] = [i for i, _ in some]
+        table = np.frombuffer(b"".join(row.segment for _, row in some), np.uint8).reshape(-1, segment)
+        parts.append(docs.sparkSession.sparkContext.broadcast(table))
     common = counted.select("hashes", "counts").mapInArrow(frequent, "hash long, n long").toArrow()
     hashes, counts = common["hash"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(hashes)
     words = counted.where("bucket % 2 = 0").select((F.col("bucket") / 2).cast("int").alias("bucket"), "hashes", "counts")
-    return Model(table, hashes[order], counts[order], total, distinct, estimated), words
+    return Model(places, part, hashes[order], counts[order], total, distinct, estimated), parts, words
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -156,22 +183,30 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
     """
     keep = docs.where(F.col(id_column).isNotNull())
     texts = lambda rows: rows.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    model, counted = fit_language_model(texts(keep.where(learn_from)))
+    model, filter_parts, counted = fit_language_model(texts(keep.where(learn_from)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def looked_up(slices: Iterator[Words], together: int) -> Iterator[tuple]:
+        """Tokens, distinct words and pairs of each slice, with their counts;
+        `together` slices share one way through the filter."""
+        for some in batched(slices, max(together, 1)):
+            found = []
+            for w in some:
+                tokens, pairs, first = _tokens(w)
+                found.append((w, tokens, first, *np.unique(tokens, return_inverse=True), *np.unique(pairs, return_inverse=True)))
+            counts = shared.value.estimate([grams for x in found for grams in (x[3], x[5])], [0, 1] * len(found), filter_parts)
+            yield from ((*x, *counts[2 * i : 2 * i + 2]) for i, x in enumerate(found))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for batch in batches:
+        several = len(filter_parts) > 1
+        for batch in _runs(batches, RUN_BYTES if several else 0):
             ids, parts, rare = column(batch, "id"), [], []
-            for w in words_of(batch.column("text")):
-                tokens, pairs, first = _tokens(w)
-                words, at = np.unique(tokens, return_inverse=True)
-                counts = m.estimate(words, 0)
+            for w, tokens, first, words, at, _, pair_at, counts, pair_counts in looked_up(words_of(batch.column("text")), batch.num_rows if several else 1):
                 alone = (counts + 0.1) / (m.estimated + 0.1 * (m.distinct + 1))
                 before = np.roll(at, 1)
                 before[first[:-1]] = np.searchsorted(words, END)
-                seen, pair_at = np.unique(pairs, return_inverse=True)
-                together = np.minimum(np.maximum(m.estimate(seen, 1)[pair_at] - DISCOUNT, 0), counts[before])
+                together = np.minimum(np.maximum(pair_counts[pair_at] - DISCOUNT, 0), counts[before])
                 logs = np.log10((together + PRIOR * alone[at]) / (counts[before] + PRIOR))
                 place = np.minimum(np.searchsorted(m.common, words), max(len(m.common) - 1, 0))
                 common = m.common[place] == words if len(m.common) else np.zeros(len(words), bool)
@@ -200,7 +235,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
             found = np.where(hashes[place] == tokens, n[place], 0)
         owner, at = np.unique(ids, return_inverse=True)
         known = np.bincount(at, found > 0, len(owner)).astype(np.int64)
-        return pa.table({"id": owner, "n_tokens": np.zeros(len(owner), np.int64), "n_known": known, "base": np.bincount(at, shared.value.log_probability(found), len(owner)), "score": np.zeros(len(owner))})
+        return pa.table({"id": owner, "n_tokens": np.zeros(len(owner), np.int64), "n_known": known, "base": np.bincount(at, shared.value.log_probability(found), len(owner)).astype(float), "score": np.zeros(len(owner))})
 
     schema = "id long, n_tokens long, n_known long, base double, score double"
     rare = scored.where("bucket IS NOT NULL").select("bucket", "ids", "hashes").groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInArrow(look_up, schema)
