@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmart.llm import language_model
+from tripmart.llm import near_duplicates as near_duplicates_module
 from tripmart.llm.bpe import encode_texts
 from tripmart.llm.contamination import find_contamination, without_contamination
 from tripmart.llm.labelled import remainder
@@ -96,6 +97,15 @@ def test_near_duplicates(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_borderline_pairs_reach_the_exact_check(spark):
+    # Tokens of a pair at the threshold agree in 40 of 64 places or fewer about once in 1,100 times.
+    a, b = np.arange(64, dtype=np.uint32), np.arange(64, dtype=np.uint32)
+    b[40:] += 100
+    sets = spark.createDataFrame([(1, bytearray(a.tobytes())), (2, bytearray(b.tobytes()))], "id long, tokens binary")
+    left, right = (spark.createDataFrame([(7, i)], "key long, id long") for i in (1, 2))
+    assert [tuple(x) for x in near_duplicates_module._close_across(left, right, sets, 80).collect()] == [(1, 2)]
+
+
 def test_language_model(docs, texts):
     tokens = {i: [*words(t), None] for i, t in texts.items()}
     counts = Counter(t for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 10 for t in own)

@@ -34,6 +34,8 @@ FIRST_DEPTH = 3
 SMALL_NODE = 32
 BLOCK = 512
 LEADERS = 8
+# Standard errors below the threshold at which minwise tokens rule out a pair.
+ERRORS = 4
 
 _random = np.random.default_rng(9)
 _XOR = _random.integers(0, 1 << 63, TOKENS, dtype=np.uint64)
@@ -97,19 +99,24 @@ def _profiles(docs: DataFrame, shingle: int, share: float) -> DataFrame:
     return docs.mapInArrow(profile, "id long, n long, low long, high long, tokens binary, sketch long, nodes array<long>")
 
 
-def _alike(a: str, b: str, percent: float, errors: float) -> Column:
+def _least(percent: float) -> float:
+    """Tokens that agree, `ERRORS` standard errors below a similarity of `percent`."""
+    share = percent / 100
+    return (share - ERRORS * (share * (1 - share) / TOKENS) ** 0.5) * TOKENS
+
+
+def _alike(a: str, b: str, percent: float) -> Column:
     """Whether two sketches allow for a similarity of `percent`: tokens that do not
-    agree differ in their last bit half of the time. `errors`: standard errors that
-    the share of differing bits may lie above what is expected."""
+    agree differ in their last bit half of the time. The share of differing bits may
+    lie `ERRORS` standard errors above what is expected."""
     share = (1 - percent / 100) / 2
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= TOKENS * share + errors * (TOKENS * share * (1 - share)) ** 0.5
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= TOKENS * share + ERRORS * (TOKENS * share * (1 - share)) ** 0.5
 
 
 def _close(pairs: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
     """The distinct pairs (a, b), a < b, whose tokens allow for a similarity of
-    `percent`, four standard errors below it."""
-    share = percent / 100
-    least = (share - 4 * (share * (1 - share) / TOKENS) ** 0.5) * TOKENS
+    `percent`."""
+    least = _least(percent)
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,8 +137,7 @@ def _close_across(left: DataFrame, right: DataFrame, sets: DataFrame, percent: f
     """The pairs (a, b) of ids in `left` and `right` (key, id) under one key
     whose tokens allow for a similarity of `percent`. Ids meet in blocks of
     about `BLOCK`, so no row is made for a pair that is not close."""
-    share = percent / 100
-    least = (share - 2.5 * (share * (1 - share) / TOKENS) ** 0.5) * TOKENS
+    least = _least(percent)
 
     def blocks(side: DataFrame, name: str) -> DataFrame:
         side = side.distinct()
@@ -177,7 +183,7 @@ def _pairs_within(nodes: DataFrame, percent: float) -> DataFrame:
     once = F.array_min(F.array_intersect("own_a", "own_b")) == F.col("node")
     return (
         sides.toDF("a", "node", "sketch_a", "own_a").join(sides.toDF("b", "node", "sketch_b", "own_b"), "node")
-        .where((F.col("a") < F.col("b")) & _alike("sketch_a", "sketch_b", percent, 4) & once).select("a", "b")
+        .where((F.col("a") < F.col("b")) & _alike("sketch_a", "sketch_b", percent) & once).select("a", "b")
     )
 
 
@@ -190,7 +196,7 @@ def _pairs_with_leaders(members: DataFrame, leaders: DataFrame, percent: float)
         members.join(by_node, "node").groupBy(F.col("id").alias("a"), "sketch")
         .agg(F.array_distinct(F.flatten(F.collect_list("leaders"))).alias("leaders"))
     )
-    return met.select("a", "sketch", F.inline("leaders")).where((F.col("a") != F.col("b")) & _alike("sketch", "sketch_b", percent, 4)).select("a", "b")
+    return met.select("a", "sketch", F.inline("leaders")).where((F.col("a") != F.col("b")) & _alike("sketch", "sketch_b", percent)).select("a", "b")
 
 
 def _shared_nodes(nodes: DataFrame) -> DataFrame:
@@ -269,7 +275,7 @@ def near_duplicates(
         around = (
             apart.select("node", "id").join(sketches, "id").toDF("a", "node", "sketch_a")
             .join(heads.join(sketches.toDF("leader", "sketch_b"), "leader").withColumnRenamed("leader", "b"), "node")
-            .where(_alike("sketch_a", "sketch_b", 2 * percent - 100, 2.5)).select("a", "b")
+            .where(_alike("sketch_a", "sketch_b", 2 * percent - 100)).select("a", "b")
         )
         around = _close(around, sets, 2 * percent - 100)
         around = around.union(around.select("b", "a")).toDF("id", "key").join(apart.select("id").distinct(), "id", "left_semi")
