@@ -106,6 +106,15 @@ def test_borderline_pairs_reach_the_exact_check(spark):
     assert [tuple(x) for x in near_duplicates_module._close_across(left, right, sets, 80).collect()] == [(1, 2)]
 
 
+def test_pairs_meet_in_deep_nodes():
+    random, depth = np.random.default_rng(4), 10
+    a = random.integers(0, 1 << 32, (500, 64), dtype=np.uint32)
+    b = np.where(random.random((500, 64)) < 0.8, a, a + np.uint32(1))
+    trees = range(near_duplicates_module._trees(depth, 0.8))
+    nodes = [set(zip(*(x.tolist() for x in near_duplicates_module._walk(tokens, trees, depth, 0.8)))) for tokens in (a, b)]
+    assert len({doc for doc, _ in nodes[0] & nodes[1]}) >= 0.98 * 500
+
+
 def test_language_model(docs, texts):
     tokens = {i: [*words(t), None] for i, t in texts.items()}
     counts = Counter(t for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 10 for t in own)

@@ -2,11 +2,13 @@
 
 A document is the set of its word shingles. Its `TOKENS` minwise hashes stand for
 the set: two documents agree in each with a probability equal to their Jaccard
-similarity. In each of `TREES` independent trees a document goes down every
+similarity. In each of several independent trees a document goes down every
 branch whose token it holds and the node has chosen; nodes choose so few tokens
 that documents at the threshold share one branch per level on average, and less
 similar ones soon part. Nodes of few documents are compared exhaustively; large
-ones branch further.
+ones branch further. The deeper they go, the more often a pair parts in a tree, so
+their documents enter further trees: at every depth, a pair at the threshold shares
+a node with a probability of at least `RECALL`.
 
 Copies would share all branches for ever. Equal sets are therefore joined first,
 and large nodes compare all their members with a few leaders before they branch:
@@ -16,7 +18,8 @@ for. Every link is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,9 @@ from tripmart.llm.words import column, mix, sequence_hashes, unpacked, words_of
 from tripmart.sources.warehouse import cut_lineage
 
 TOKENS = 64
+# Trees at least, and the share of pairs at the threshold that must meet in some tree.
 TREES = 16
+RECALL = 0.99
 FIRST_DEPTH = 3
 # Largest node compared exhaustively at first, and once copies are out of it.
 SMALL_NODE = 32
@@ -40,7 +45,6 @@ ERRORS = 4
 _random = np.random.default_rng(9)
 _XOR = _random.integers(0, 1 << 63, TOKENS, dtype=np.uint64)
 _FACTOR = _random.integers(0, 1 << 62, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_TREE = _random.integers(0, 1 << 63, TREES, dtype=np.uint64)
 _PLACE = _random.integers(0, 1 << 63, TOKENS, dtype=np.uint64)
 
 
@@ -57,6 +61,36 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield mix(short[n][begin : begin + 1] + np.uint64(n)) if n else shingles[:0]
 
 
+def _trees(depth: int, share: float) -> int:
+    """Trees in which a pair of similarity `share` has a common node at `depth` with
+    a probability of `RECALL`, but at least `TREES`."""
+    common = np.arange(TOKENS + 1)
+    weights = np.array([math.comb(TOKENS, n) * share**n * (1 - share) ** (TOKENS - n) for n in common.tolist()])
+    # Probability that a pair with so many common tokens has parted in one tree.
+    parted = np.zeros(TOKENS + 1)
+    for _ in range(depth):
+        parted = (1 - (1 - parted) / max(share * TOKENS, 1)) ** common
+    trees = TREES
+    while weights @ parted**trees > 1 - RECALL and weights[1:] @ parted[1:] ** trees > 1e-9:
+        trees += 1
+    return trees
+
+
+def _walk(tokens: np.ndarray, trees: range, depth: int, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """(document, node at `depth`) for the documents with these tokens in `trees`."""
+    doc = np.repeat(np.arange(len(tokens)), len(trees))
+    paths = np.tile(mix(np.arange(trees.start, trees.stop, dtype=np.uint64) + _XOR[0]), len(tokens))
+    for _ in range(depth):
+        docs, below = [doc[:0]], [paths[:0]]
+        for begin in range(0, len(doc), 4096):
+            own = doc[begin : begin + 4096]
+            at, nodes = _branches(paths[begin : begin + 4096], tokens[own], share)
+            docs.append(own[at])
+            below.append(nodes)
+        doc, paths = np.concatenate(docs), np.concatenate(below)
+    return doc, paths
+
+
 def _branches(paths: np.ndarray, tokens: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
     """For node i with document tokens[i], the branches that it takes: (i,
     node below). Of all tokens a node chooses one in share * TOKENS."""
@@ -69,6 +103,7 @@ def _profiles(docs: DataFrame, shingle: int, share: float) -> DataFrame:
     """(id, n, low, high, tokens, sketch, nodes): size and fingerprint of the
     shingle set, its minwise tokens, the last bit of each of them, and its nodes at
     the first depth."""
+    trees = _trees(FIRST_DEPTH, share)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,10 +119,8 @@ def _profiles(docs: DataFrame, shingle: int, share: float) -> DataFrame:
                     low[full], high[full] = np.add.reduceat(mix(values), starts), np.add.reduceat(mix(values ^ _XOR[0]), starts)
                     for i in range(TOKENS):
                         tokens[full, i] = np.minimum.reduceat((values ^ _XOR[i]) * _FACTOR[i], starts) >> np.uint64(32)
-                    doc, paths = np.repeat(full, TREES), np.tile(_TREE, len(full))
-                    for _ in range(FIRST_DEPTH):
-                        at, paths = _branches(paths, tokens[doc], share)
-                        doc = doc[at]
+                    doc, paths = _walk(tokens[full], range(trees), FIRST_DEPTH, share)
+                    doc = full[doc]
                     order = np.argsort(doc, kind="stable")
                     nodes = np.split(paths[order].view(np.int64), np.cumsum(np.bincount(doc, minlength=len(sets)))[:-1])
                 yield pa.record_batch({
@@ -252,8 +285,19 @@ def near_duplicates(
                 at, paths = _branches(column(part, "node").view(np.uint64), tokens, share)
                 yield pa.record_batch({"node": paths.view(np.int64), "id": column(part, "id")[at], "sketch": column(part, "sketch")[at]})
 
+    def in_new_trees(trees: range, depth: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for begin in range(0, batch.num_rows, 256):
+                    part = batch.slice(begin, 256)
+                    at, paths = _walk(unpacked(part.column("tokens"), np.uint32).reshape(-1, TOKENS), trees, depth, share)
+                    yield pa.record_batch({"node": paths.view(np.int64), "id": column(part, "id")[at], "sketch": column(part, "sketch")[at]})
+
+        return enter
+
     sketches = sets.select("id", "sketch")
     components, links, pending, small = None, None, None, SMALL_NODE
+    depth, trees = FIRST_DEPTH, _trees(FIRST_DEPTH, share)
     while True:
         large = open_nodes.where(F.col("size") > small)
         leaders = large.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(LEADERS))).agg(F.min(F.struct(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))).alias("leader")).select("node", "leader.*")
@@ -281,7 +325,13 @@ def near_duplicates(
         around = around.union(around.select("b", "a")).toDF("id", "key").join(apart.select("id").distinct(), "id", "left_semi")
         pending = _close_across(around.select("key", "id"), one.select(F.col("leader").alias("key"), "id"), sets, percent).distinct()
         deeper = placed.where("apart OR leader IS NULL").join(sets.select("id", "tokens", "sketch"), "id").select("node", "id", "tokens", "sketch")
-        open_nodes, small = _shared_nodes(deeper.mapInArrow(below, "node long, id long, sketch long")), BLOCK
+        nodes = deeper.mapInArrow(below, "node long, id long, sketch long")
+        depth, entered = depth + 1, trees
+        trees = _trees(depth, share)
+        if trees > entered:
+            rows = sets.select("id", "tokens", "sketch").join(placed.where("apart OR leader IS NULL").select("id").distinct(), "id", "left_semi")
+            nodes = nodes.union(rows.mapInArrow(in_new_trees(range(entered, trees), depth), "node long, id long, sketch long"))
+        open_nodes, small = _shared_nodes(nodes), BLOCK
 
     joined = (
         profiles.select("id", *key).dropDuplicates(["id"]).join(sets.select(*key, F.col("id").alias("first")), key, "left")
