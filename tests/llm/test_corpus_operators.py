@@ -168,6 +168,15 @@ def test_contamination(spark, docs, texts):
     assert left.columns == docs.columns and left.count() == len(texts) - len(holders)
 
 
+def test_contamination_by_a_long_item(spark):
+    random = np.random.default_rng(8)
+    new = lambda n: " ".join(f"w{i}" for i in random.integers(0, 5000, n))
+    item = new(500)
+    docs = spark.createDataFrame([(1, f"{new(90)} {item} {new(70)}"), (2, new(600)), (3, f"{item[: len(item) // 3]} {new(400)}")], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, item), (2, new(30))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_contamination(docs, tests).collect()] == [(1, 1)]
+
+
 def test_shards(docs, texts):
     rows = assign_shards(docs).collect()
     assert all(r.size == len((texts[r.doc_id] or "").encode()) + 8 and r.text_crc32 == zlib.crc32((texts[r.doc_id] or "").encode()) for r in rows)

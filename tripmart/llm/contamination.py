@@ -2,9 +2,10 @@
 
 The test items form an inverted index whose terms are pairs of neighbouring words;
 each posting holds the term's BM25 weight in the item as a share of the item's
-score against itself. Every passage of every document is a query, and all items
-above the threshold are retrieved. Postings lie in blocks with their largest weight,
-so a passage, a block or an item whose weights cannot add up to the threshold is
+score against itself. Items longer than a passage are indexed as several overlapping
+parts. Every passage of every document is a query, and all items with a part above
+the threshold are retrieved. Postings lie in blocks with their largest weight,
+so a passage, a block or a part whose weights cannot add up to the threshold is
 skipped. A retrieved item counts only if the document holds enough of both its
 question and its answer near the passage.
 """
@@ -39,12 +40,13 @@ class Index:
     parts: list[tuple[np.ndarray, np.ndarray]]  # question and answer terms
     lengths: list[int]
     terms: np.ndarray  # sorted
-    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # items, weights, block maxima
+    owners: list[int]  # item of each indexed part
+    postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # indexed parts, weights, block maxima
     bounds: np.ndarray  # largest weight of each term
     present: np.ndarray  # by the terms' upper bits
 
     def search(self, found: np.ndarray) -> Iterator[int]:
-        """All items whose weights over the distinct terms `found` (places in
+        """All indexed parts whose weights over the distinct terms `found` (places in
         `terms`) add up to THRESHOLD."""
         lists = [[0, *self.postings[t], self.bounds[t]] for t in set(found.tolist())]
         while True:
@@ -64,7 +66,7 @@ class Index:
                 x[0] += int(np.searchsorted(x[1][x[0]:], pivot))
             here = [x for x in here if x[0] < len(x[1])]
             if sum(x[3][x[0] // BLOCK] for x in here) < THRESHOLD:
-                # No item up to the end of the nearest block can reach it.
+                # No part up to the end of the nearest block can reach it.
                 ends = [x[1][min((x[0] // BLOCK + 1) * BLOCK, len(x[1])) - 1] + 1 for x in here]
                 target = max(pivot + 1, min(ends + beyond, default=0))
             else:
@@ -92,9 +94,10 @@ def _question(text: str) -> int:
 def _index(items: list[tuple[int, str]]) -> Index:
     whole = _terms([x for _, x in items])
     questions, answers = _terms([x[: _question(x)] for _, x in items]), _terms([x[_question(x) :] for _, x in items])
-    mean = max(sum(map(len, whole)) / max(len(whole), 1), 1)
+    pieces = [(i, terms[a : a + PASSAGE]) for i, terms in enumerate(whole) for a in range(0, max(len(terms) - PASSAGE + STRIDE, 1), STRIDE)]
+    mean = max(sum(len(x) for _, x in pieces) / max(len(pieces), 1), 1)
     holders, postings = Counter(t for x in whole for t in set(x.tolist())), defaultdict(list)
-    for i, terms in enumerate(whole):
+    for i, (_, terms) in enumerate(pieces):
         counts = Counter(terms.tolist())
         weights = {t: math.log(1 + (len(items) - holders[t] + 0.5) / (holders[t] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(terms) / mean)) for t, n in counts.items()}
         own = sum(weights.values())
@@ -107,7 +110,7 @@ def _index(items: list[tuple[int, str]]) -> Index:
         lists.append((places, weights, np.maximum.reduceat(weights, np.arange(0, len(weights), BLOCK))))
     present = np.zeros(1 << _TABLE_BITS, bool)
     present[terms >> np.uint64(64 - _TABLE_BITS)] = True
-    return Index([i for i, _ in items], [(np.unique(q), np.unique(a)) for q, a in zip(questions, answers)], [len(x) for x in whole], terms, lists, np.array([w.max() for _, w, _ in lists]), present)
+    return Index([i for i, _ in items], [(np.unique(q), np.unique(a)) for q, a in zip(questions, answers)], [len(x) for x in whole], terms, [i for i, _ in pieces], lists, np.array([w.max() for _, w, _ in lists]), present)
 
 
 def _leaks(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, float, float]]:
@@ -131,7 +134,7 @@ def _leaks(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, float, flo
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for i in np.flatnonzero(sums[high] - sums[low] >= THRESHOLD):
             row = int(np.searchsorted(words.first, begins[i], "right") - 1)
-            for item in index.search(place[low[i] : high[i]]):
+            for item in {index.owners[part] for part in index.search(place[low[i] : high[i]])}:
                 reach = index.lengths[item] + 1
                 near = pairs[max(begins[i] - reach, words.first[row]) : min(ends[i] + reach, words.first[row + 1])]
                 shares = tuple(float(np.isin(part, near).mean()) if len(part) else 1.0 for part in index.parts[item])
