@@ -177,6 +177,13 @@ def test_contamination_by_a_long_item(spark):
     assert [(r.doc_id, r.item_id) for r in find_contamination(docs, tests).collect()] == [(1, 1)]
 
 
+def test_contamination_needs_an_answer_of_one_word(spark):
+    question = "Which town on the river Seine is the capital of France?"
+    docs = spark.createDataFrame([(1, f"{question} Nobody knew."), (2, f"{question} It is Paris.")], "doc_id long, text string")
+    tests = spark.createDataFrame([(1, f"{question} Paris")], "item_id long, text string")
+    assert [r.doc_id for r in find_contamination(docs, tests).collect()] == [2]
+
+
 def test_shards(docs, texts):
     rows = assign_shards(docs).collect()
     assert all(r.size == len((texts[r.doc_id] or "").encode()) + 8 and r.text_crc32 == zlib.crc32((texts[r.doc_id] or "").encode()) for r in rows)

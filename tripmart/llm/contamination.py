@@ -37,7 +37,7 @@ _TABLE_BITS = 22
 @dataclass
 class Index:
     ids: list[int]
-    parts: list[tuple[np.ndarray, np.ndarray]]  # question and answer terms
+    parts: list[tuple[tuple[bool, np.ndarray], ...]]  # question and answer: whether one word, terms
     lengths: list[int]
     terms: np.ndarray  # sorted
     owners: list[int]  # item of each indexed part
@@ -85,6 +85,16 @@ def _terms(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
+def _evidence(texts: list[str]) -> list[tuple[bool, np.ndarray]]:
+    """What a document must hold of each text: its word pairs or, if it is a single
+    word (True), that word."""
+    out = []
+    for words in words_of(pa.array(texts, pa.string()), ALPHANUMERIC):
+        pairs = sequence_hashes(words.hash, 2)
+        out += [(b - a == 1, np.unique(words.hash[a:b] if b - a == 1 else pairs[a : max(a, b - 1)])) for a, b in zip(words.first, words.first[1:])]
+    return out
+
+
 def _question(text: str) -> int:
     """Where the answer begins: after the last question mark, or half way."""
     at = text.rfind("?") + 1
@@ -93,7 +103,7 @@ def _question(text: str) -> int:
 
 def _index(items: list[tuple[int, str]]) -> Index:
     whole = _terms([x for _, x in items])
-    questions, answers = _terms([x[: _question(x)] for _, x in items]), _terms([x[_question(x) :] for _, x in items])
+    questions, answers = _evidence([x[: _question(x)] for _, x in items]), _evidence([x[_question(x) :] for _, x in items])
     pieces = [(i, terms[a : a + PASSAGE]) for i, terms in enumerate(whole) for a in range(0, max(len(terms) - PASSAGE + STRIDE, 1), STRIDE)]
     mean = max(sum(len(x) for _, x in pieces) / max(len(pieces), 1), 1)
     holders, postings = Counter(t for x in whole for t in set(x.tolist())), defaultdict(list)
@@ -110,7 +120,7 @@ def _index(items: list[tuple[int, str]]) -> Index:
         lists.append((places, weights, np.maximum.reduceat(weights, np.arange(0, len(weights), BLOCK))))
     present = np.zeros(1 << _TABLE_BITS, bool)
     present[terms >> np.uint64(64 - _TABLE_BITS)] = True
-    return Index([i for i, _ in items], [(np.unique(q), np.unique(a)) for q, a in zip(questions, answers)], [len(x) for x in whole], terms, [i for i, _ in pieces], lists, np.array([w.max() for _, w, _ in lists]), present)
+    return Index([i for i, _ in items], list(zip(questions, answers)), [len(x) for x in whole], terms, [i for i, _ in pieces], lists, np.array([w.max() for _, w, _ in lists]), present)
 
 
 def _leaks(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, float, float]]:
@@ -136,8 +146,8 @@ def _leaks(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, float, flo
             row = int(np.searchsorted(words.first, begins[i], "right") - 1)
             for item in {index.owners[part] for part in index.search(place[low[i] : high[i]])}:
                 reach = index.lengths[item] + 1
-                near = pairs[max(begins[i] - reach, words.first[row]) : min(ends[i] + reach, words.first[row + 1])]
-                shares = tuple(float(np.isin(part, near).mean()) if len(part) else 1.0 for part in index.parts[item])
+                near = slice(max(begins[i] - reach, words.first[row]), min(ends[i] + reach, words.first[row + 1]))
+                shares = tuple(float(np.isin(part, (words.hash if single else pairs)[near]).mean()) if len(part) else 1.0 for single, part in index.parts[item])
                 key = (words.row + row, item)
                 if min(shares) >= OVERLAP and min(shares) > min(best.get(key, (0.0, 0.0))):
                     best[key] = shares
