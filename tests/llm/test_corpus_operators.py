@@ -159,6 +159,12 @@ def test_licenses(spark):
     assert (found[4].exact_labels, found[4].labels) == (["cc-by"], ["cc-by", "gpl"])
 
 
+def test_inexact_notice_before_an_exact_one(spark):
+    rows = [(0, "apche license apache license")]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).first()
+    assert [tuple(s) for s in found.spans] == [("apache", 0, 13, 1)]
+
+
 def test_contamination(spark, docs, texts):
     item = " ".join(texts[45].split()[5:50])
     tests = spark.createDataFrame([(1, item.upper()), (2, "nothing of this is in any document at all"), (3, None), (4, "")], "item_id long, text string")

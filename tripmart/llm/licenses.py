@@ -45,12 +45,19 @@ class _Fuzzy:
             low, high = max(done, seed.start() - self.reach), seed.end() + self.reach
             if seed.end() <= done:
                 continue
-            match = self.whole.search(text, low, min(high, len(text)))
-            if match:
+            for match in self._matches(text, low, min(high, len(text))):
                 done = match.end()
                 if sum(match.fuzzy_counts):
                     yield match.start(), match.end(), sum(match.fuzzy_counts)
 
+    def _matches(self, text: bytes, low: int, high: int) -> Iterator[regex.Match]:
+        """The best match between `low` and `high`, after those that lie before it."""
+        match = self.whole.search(text, low, high)
+        if match:
+            if match.start() - 1 > low:
+                yield from self._matches(text, low, match.start() - 1)
+            yield match
+
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_words, n_exact, first_word, last_word, exact_labels, labels, score,
