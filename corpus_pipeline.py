@@ -18,8 +18,8 @@ from tripmart.llm.repeats import remove_repeats
 from tripmart.llm.toxicity import fit_toxicity, with_toxicity
 from tripmart.sources.warehouse import cut_lineage
 
-# Documents at least this likely to be toxic go.
-TOXIC = 0.6
+# Documents at least this likely to be toxic go: those that are predicted to be.
+TOXIC = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tripmart.llm import language_model
 from tripmart.llm import near_duplicates as near_duplicates_module
 from tripmart.llm.bpe import encode_texts
@@ -165,6 +166,14 @@ def test_inexact_notice_before_an_exact_one(spark):
     assert [tuple(s) for s in found.spans] == [("apache", 0, 13, 1)]
 
 
+def test_pipeline_drops_what_is_predicted_toxic(spark, sf001, monkeypatch):
+    # The texts stand for made-up scores.
+    monkeypatch.setattr(corpus_pipeline, "fit_toxicity", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "with_toxicity", lambda docs, _, score_column, below: docs.withColumn(score_column, F.col("text").cast("double")).where(F.col(score_column) < below))
+    docs = spark.createDataFrame([(1, "0.49"), (2, "0.5"), (3, "0.55")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, sf001).collect()] == [1]
+
+
 def test_contamination(spark, docs, texts):
     item = " ".join(texts[45].split()[5:50])
     tests = spark.createDataFrame([(1, item.upper()), (2, "nothing of this is in any document at all"), (3, None), (4, "")], "item_id long, text string")
