@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.bpe import encode_texts
+from tripmart.llm.clustering import cluster_vectors, fingerprint
 from tripmart.llm.contamination import find_contamination
 from tripmart.llm.labelled import remainder
 from tripmart.llm.language_model import score_texts
 from tripmart.llm.licenses import scan_licenses
 from tripmart.llm.near_duplicates import near_duplicates
+from tripmart.llm.packing import pack_documents
 from tripmart.llm.quality import fit_quality, score_quality
 from tripmart.llm.repeats import remove_repeats
 from tripmart.llm.sharding import assign_shards
@@ -88,3 +90,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
     return similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, one row for each piece."""
+    pieces = pack_documents(_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in 16 clusters, by three rounds of exact k-means."""
+    placed = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", fingerprint("centroid").alias("centroid_sha256"))
