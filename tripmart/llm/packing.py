@@ -10,6 +10,7 @@ care, as ids break ties of the sort and documents may be cut anywhere.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -34,20 +35,46 @@ _DIRECTIONS = np.random.default_rng(11).standard_normal((HASHED, DIMENSIONS))
 
 
 class WordIds:
-    """Token ids of texts by the `tokenizers` library, which is asked once for each
-    word if its tokenizer drops white space."""
+    """Token ids of texts by the `tokenizers` library.
+
+    If its tokenizer drops white space, parts letters from punctuation and marks the
+    ends of words, the library is asked once for each word: for plain words in one
+    text, without the signs after them, and told apart by their end marks."""
 
     def __init__(self, definition: str):
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.kind = np.dtype("<u2") if self.library.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
-        self.by_word = self._ids(["a \n b"])[0] == b"".join(self._ids(["a", "b"]))
+        vocabulary, mark = self.library.get_vocab(), json.loads(definition)["model"].get("end_of_word_suffix")
+        self.kind = np.dtype("<u2") if max(vocabulary.values()) < 1 << 16 else np.dtype("<u4")
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
+        whole, *parts = self._ids(["Ab \n c.,", "ab", "c", ".,"])
+        self.by_word = bool(mark) and whole == b"".join(parts)
         self.known: dict[str, bytes] = {}
         self.size = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.kind).tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(x.ids, self.kind).tobytes() for x in self._encoded(texts)]
+
+    def _encoded(self, texts: list[str]) -> list:
+        return self.library.encode_batch_fast(texts, add_special_tokens=False)
+
+    def _learn(self, words: set[str]) -> None:
+        # Plain words without the signs after them. Other letters than these may be
+        # classed differently by the library.
+        stems = {word: stem for word in words if (stem := word.rstrip(".,;:!?")).isalpha() and max(stem) < "\u0180"}
+        plain = list(set(stems.values()).difference(self.known))
+        if plain:
+            ids = np.array(self._encoded([" ".join(plain)])[0].ids, self.kind)
+            stops, packed = ((np.flatnonzero(self.ends[ids]) + 1) * self.kind.itemsize).tolist(), ids.tobytes()
+            self.known.update((word, packed[begin:end]) for word, begin, end in zip(plain, [0, *stops], stops))
+        signed = [(word, stem, word[len(stem):]) for word, stem in stems.items() if len(stem) < len(word)]
+        others = list({*words.difference(stems), *(signs for _, _, signs in signed)}.difference(self.known))
+        if others:
+            self.known.update(zip(others, self._ids(others)))
+        self.known.update((word, self.known[stem] + self.known[signs]) for word, stem, signs in signed)
+        self.size += sum(map(len, words))
 
     def of(self, text: str) -> bytes:
         if not self.by_word:
@@ -57,14 +84,19 @@ class WordIds:
             space = _SPACE.search(text, begin + STRETCH)
             end = space.end() if space else len(text)
             stretch, begin = text[begin:end], end
+            if stretch.isascii():
+                stretch = stretch.lower()
             words = list(filter(None, _SPACE.split(stretch))) if _SEPARATOR.search(stretch) else stretch.split()
-            new = list(set(words).difference(self.known))
-            self.known.update(zip(new, self._ids(new)))
-            parts += map(self.known.__getitem__, words)
-            self.size += sum(map(len, new))
             if self.size > REMEMBERED:
                 self.known.clear()
                 self.size = 0
+            found = list(map(self.known.get, words))
+            if None in found:
+                places = [i for i, x in enumerate(found) if x is None]
+                self._learn({words[i] for i in places})
+                for i in places:
+                    found[i] = self.known[words[i]]
+            parts += found
         return b"".join(parts)
 
 
