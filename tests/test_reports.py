@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from tripmart.jobs.reports import metrics_by_attributes
 from tripmart.plans import reports
 
 
@@ -31,3 +33,12 @@ def test_fare_quantiles_are_close_ranks(spark, sf001):
         for q, got in ((0.5, out[month].p50), (0.9, out[month].p90), (0.99, out[month].p99)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_attributes_are_those_of_dimensions(spark, smallest):
+    with pytest.raises(ValueError):
+        metrics_by_attributes(spark, smallest, ("vendor_name", "trip_distance_miles"))
+    zones = metrics_by_attributes(spark, smallest, ("location_id", "rate_category")).collect()
+    assert len({r.grouped_by for r in zones}) == 4
+    total = next(r.trips for r in zones if r.grouped_by == "")
+    assert all(sum(r.trips for r in zones if r.grouped_by == g) == total for g in {r.grouped_by for r in zones})

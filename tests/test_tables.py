@@ -38,6 +38,11 @@ def test_filters_with_null_match_nothing(spark):
     "WITH x AS (SELECT 1) INSERT INTO t SELECT * FROM x",
     "SELECT 1; DROP TABLE t",
     "CREATE TABLE t AS SELECT 1",
+    "WITH x AS (SELECT 1 AS a) -- it's\nINSERT INTO t SELECT * FROM x -- that's",
+    "FROM (SELECT 1 AS a) INSERT INTO t SELECT a INSERT INTO u SELECT a",
+    "SET spark.sql.ansi.enabled = false",
+    "CACHE TABLE t AS SELECT 1",
+    "no query at all",
 ])
 def test_adhoc_sql_refuses_writes(spark, query):
     with pytest.raises(ValueError):
@@ -50,3 +55,8 @@ def test_adhoc_sql_runs_queries_with_parameters(spark):
         spark, "SELECT unique_id FROM trips WHERE total_amount > :m AND unique_id <> 'drop table'",
         {"trips": df}, {"m": 0})
     assert [r.unique_id for r in out.collect()] == ["a"]
+
+
+def test_adhoc_sql_takes_words_of_commands_as_names(spark):
+    views = {"loads": landing(spark, [trip("a", None, None, total_amount=5.0)])}
+    assert tables.run_read_only_sql(spark, "SELECT total_amount AS load FROM loads -- drop; it's", views).columns == ["load"]

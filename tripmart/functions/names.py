@@ -19,9 +19,10 @@ def snake_case(name: str) -> str:
     return s.lower()
 
 
-def normalized_names(names: list[str]) -> list[str]:
-    """snake_case every name; two names that collide are an error."""
-    out = [snake_case(n) for n in names]
+def normalized_names(names: list[str], given: dict[str, str] | None = None) -> list[str]:
+    """snake_case every name but those with a name in `given`; two names that collide
+    are an error."""
+    out = [(given or {}).get(n) or snake_case(n) for n in names]
     seen: dict[str, str] = {}
     for original, new in zip(names, out):
         if new in seen:

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.checksum import table_checksum as fingerprint
 from tripmart.functions.columns import load_order
 from tripmart.jobs.loads import merge_into_table
-from tripmart.jobs.warehouse import landing
-from tripmart.operators import changes, merge
-from tripmart.sources.tables import LANDING_COLUMNS, LANDING_KEY, TRIP_TABLES, read_table
+from tripmart.jobs.warehouse import build_models, landing
+from tripmart.operators import changes, edits, merge
+from tripmart.plans import history, preview
+from tripmart.plans import snapshots as live
+from tripmart.sources.lasting import LastingWarehouse, lasting_dir
+from tripmart.sources.tables import LANDING_COLUMNS, LANDING_KEY, TRIP_TABLES, read_codes, read_table, table_path
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -76,3 +80,43 @@ def snapshot_warehouse(spark: SparkSession, data_dir: str, snapshot_id: str = "2
     wh = Warehouse.for_run(spark, "snapshot_warehouse")
     wh.write(columns, "column_profiles", schema="snapshots", mode="append")
     return wh.write(profiles, "table_profiles", schema="snapshots", mode="append")
+
+
+def compare_live_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What a merge of the update batch changes in every table, from a snapshot before
+    it and one after it.
+
+    Both join the history at `root` (by default in Spark's warehouse folder), where
+    those of earlier runs stay; its table `comparisons` gets the summary of each run.
+    """
+    wh = LastingWarehouse(spark, root or lasting_dir(spark, "snapshot_history"), prefix="history_")
+    run, now = uuid.uuid4().hex[:12], dt.datetime.now(dt.timezone.utc)
+    tables = {name: table_path(data_dir, name) for name in TRIP_TABLES}
+    live.take_snapshot(wh, tables, data_dir, f"{run}_before", now, "before the merge")
+    copy = Warehouse.for_run(spark, "compare_live_snapshots")
+    merge_into_table(copy, "trips", read_table(spark, data_dir, "trip_updates"), target=landing(spark, data_dir))
+    merged = tables | {"landed_trips": copy.path("trips")}
+    history = live.take_snapshot(wh, merged, data_dir, f"{run}_after", now + dt.timedelta(microseconds=1), "after the merge")
+    own = history.where(history.snapshot_id.startswith(run))
+    wh.append(changes.compare_snapshots(own), "snapshots", "comparisons", run)
+    return live.table_changes(own, f"{run}_before", f"{run}_after")
+
+
+def trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every trip in the landing table and the update batch."""
+    versions = history.trip_history([landing(spark, data_dir), read_table(spark, data_dir, "trip_updates")])
+    return Warehouse.for_run(spark, "trip_history").write(versions, "trip_history", schema="marts")
+
+
+def preview_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the update batch and the delete requests would change in each model. The
+    changed keys are written; landing table and models stay as they are."""
+    newest = load_order("_dlt_load_id")
+    before = merge.latest_per_key(landing(spark, data_dir), LANDING_KEY, newest)
+    batch = read_table(spark, data_dir, "trip_updates").select(LANDING_COLUMNS)
+    deletes = read_table(spark, data_dir, "source_edits").where("action = 'delete_row'")
+    codes = [read_codes(spark, data_dir, name) for name in ("payment_codes", "rate_codes", "vendor_codes")]
+    after = edits.apply_deletes(merge.upsert(before, batch, LANDING_KEY, newest), deletes, LANDING_KEY).rows
+    touched = batch.select(LANDING_KEY).union(deletes.select("pk_value")).distinct()
+    wh = Warehouse.for_run(spark, "preview_model_changes")
+    return preview.model_changes(lambda rows: build_models(spark, rows, *codes), before, after, touched, wh)

@@ -96,6 +96,16 @@ def land_taxi_types(spark: SparkSession, data_dir: str, load_id: str = DEFAULT_L
     return Warehouse.for_run(spark, "land_taxi_types").write(landed, "trips")
 
 
+def load_months(target: DataFrame, folder: str, taxi_types: list[str], months: list[tuple[int, int]], load_id: str) -> DataFrame:
+    """`target` with the monthly files of the given types and (year, month) pairs
+    merged in by key. Other files in the folder are not read; if a requested one is
+    missing, it fails before anything is read."""
+    spark = target.sparkSession
+    paths = feeds.month_files(spark, folder, taxi_types, months)
+    batch = feeds.land_feeds({t: feeds.read_monthly_files(spark, own) for t, own in paths.items()}, load_id)
+    return merge.upsert(target, batch, LANDING_KEY, load_order("_dlt_load_id"))
+
+
 def ingest_row_cap(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
     """The first n rows of each monthly yellow file."""
     return feeds.cap_rows_per_file(read_yellow_feed(spark, data_dir), n)

@@ -10,6 +10,7 @@ the location dimension come from the whole landing table.
 from __future__ import annotations
 
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -21,9 +22,8 @@ from tripmart.jobs.loads import read_yellow_feed
 from tripmart.operators import merge
 from tripmart.plans import checks, incremental, models
 from tripmart.sources.feeds import file_month, file_year, land_feed
-from tripmart.sources.lasting import LastingWarehouse, merge_partitions
+from tripmart.sources.lasting import LastingWarehouse, lasting_dir, merge_partitions
 from tripmart.sources.tables import LANDING_KEY, LANDING_SCHEMA, read_codes
-from tripmart.sources.warehouse import run_dir
 
 MONTH = ["_data_year", "_data_month"]
 CODE_LISTS = {"payment_codes": "seed_payment_types", "rate_codes": "seed_rate_codes", "vendor_codes": "seed_vendors"}
@@ -84,10 +84,11 @@ def run_month(wh: LastingWarehouse, feed: DataFrame, year: int, month: int, load
 
 
 def monthly_warehouse_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load every yellow file month, oldest first, into the warehouse at `root` (a new
-    one in the shared folder if none is given); one row for each run."""
-    root = root or run_dir(spark, "monthly_warehouse")
-    wh = LastingWarehouse(spark, root, prefix=f"monthly_{root.rsplit('-', 1)[-1]}_")
+    """Load every yellow file month, oldest first, into the warehouse at `root`; one row
+    for each run. Without a root, a new warehouse begins in Spark's warehouse folder,
+    and its databases are named by the time."""
+    name = f"trips_{time.strftime('%Y%m%d_%H%M%S')}_{uuid.uuid4().hex[:6]}"
+    wh = LastingWarehouse(spark, root or lasting_dir(spark, name), prefix=f"{name}_")
     load_code_lists(wh, {name: read_codes(spark, data_dir, name) for name in CODE_LISTS})
     feed = read_yellow_feed(spark, data_dir)
     months = feed.select("source_file", file_year("source_file").alias("year"), file_month("source_file").alias("month")).distinct()

@@ -713,6 +713,63 @@ SELECT 'expression', count(*), count(*) FILTER (total_amount < 0) FROM landed_tr
 """
 
 
+METRICS_BY_ATTRIBUTES_SQL = f"""{STAR}
+SELECT concat_ws(',', CASE WHEN grouping(payment_type_name) = 0 THEN 'payment_type_name' END,
+                 CASE WHEN grouping(vendor_name) = 0 THEN 'vendor_name' END,
+                 CASE WHEN grouping(month_number) = 0 THEN 'month_number' END,
+                 CASE WHEN grouping(time_period) = 0 THEN 'time_period' END) AS grouped_by,
+       payment_type_name, vendor_name, month_number, time_period, count(*) AS trips,
+       {_money('f.total_amount')} AS revenue, avg(f.trip_duration_minutes) AS avg_duration,
+       CASE WHEN sum(f.trip_distance_miles) <> 0
+            THEN {_money('f.fare_amount')} / sum(f.trip_distance_miles) END AS fare_per_mile
+FROM fact f LEFT JOIN dim_payment_type p ON f.payment_type_key = p.payment_type_key
+LEFT JOIN dim_vendor v ON f.vendor_key = v.vendor_key LEFT JOIN dim_date d ON f.pickup_date_key = d.date_key
+LEFT JOIN dim_time t ON f.pickup_time_key = t.time_key
+GROUP BY CUBE (payment_type_name, vendor_name, month_number, time_period)
+HAVING count(*) > 0
+"""
+
+_TRIP_VALUES = [
+    "vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "ratecode_id",
+    "store_and_fwd_flag", "pu_location_id", "do_location_id", "payment_type", "fare_amount", "extra", "mta_tax",
+    "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee",
+]
+
+TRIP_HISTORY_SQL = f"""
+WITH loads AS (
+  SELECT unique_id, _dlt_load_id, {', '.join(_TRIP_VALUES)}, 1 AS source FROM landed_trips
+  UNION ALL SELECT unique_id, _dlt_load_id, {', '.join(_TRIP_VALUES)}, 2 FROM trip_updates),
+states AS (
+  SELECT *, CAST(_dlt_load_id AS DECIMAL(24, 6)) AS load FROM loads
+  QUALIFY row_number() OVER (PARTITION BY unique_id, CAST(_dlt_load_id AS DECIMAL(24, 6)) ORDER BY source DESC) = 1),
+starts AS (
+  SELECT *, make_timestamptz(CAST(load * 1000000 AS BIGINT)) AS valid_from FROM states
+  WINDOW trip AS (PARTITION BY unique_id ORDER BY load)
+  QUALIFY lag(1) OVER trip IS NULL OR {' OR '.join(f'{c} IS DISTINCT FROM lag({c}) OVER trip' for c in _TRIP_VALUES)})
+SELECT unique_id, row_number() OVER trip AS version, {', '.join(_TRIP_VALUES)}, valid_from,
+       lead(valid_from) OVER trip AS valid_to, lead(valid_from) OVER trip IS NULL AS is_current
+FROM starts WINDOW trip AS (PARTITION BY unique_id ORDER BY load)
+"""
+
+TAXIS_UNDER_WAY_SQL = f"""
+WITH trips AS (
+  SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM ({LATEST_TRIP_VERSIONS_SQL})
+  WHERE trip_distance > 0 AND fare_amount > 0 AND total_amount > 0 AND tpep_pickup_datetime < tpep_dropoff_datetime
+    AND date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) <= 1440),
+hours AS (
+  SELECT p, d, unnest(generate_series(date_trunc('hour', p), d - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h
+  FROM trips),
+moments AS (SELECT DISTINCT h, greatest(p, h) AS m FROM hours),
+under_way AS (
+  SELECT m.h, m.m, count(*) AS n FROM moments m JOIN hours t ON m.h = t.h AND t.p <= m.m AND m.m < t.d GROUP BY ALL),
+peaks AS (SELECT h, max(n) AS peak FROM under_way GROUP BY h)
+SELECT h.h AS hour_start, count(*) FILTER (h.p >= h.h) AS trips_started, any_value(k.peak) AS peak_trips,
+       any_value((SELECT min(u.m) FROM under_way u WHERE u.h = k.h AND u.n = k.peak)) AS peak_at,
+       sum(date_diff('microsecond', greatest(h.p, h.h), least(h.d, h.h + INTERVAL 1 HOUR))) / 3.6e9 AS avg_trips
+FROM hours h JOIN peaks k ON h.h = k.h GROUP BY h.h
+"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -777,4 +834,7 @@ def reference_sql() -> dict[str, str]:
         "lineage_select": LINEAGE_SELECT_SQL,
         "surrogate_key": SURROGATE_KEY_SQL,
         "check_scoped": CHECK_SCOPED_SQL,
+        "metrics_by_attributes": METRICS_BY_ATTRIBUTES_SQL,
+        "trip_history": TRIP_HISTORY_SQL,
+        "taxis_under_way": TAXIS_UNDER_WAY_SQL,
     }

@@ -51,6 +51,27 @@ def star_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.star_metrics(fact_view(spark, data_dir), models.dim_date(spark), models.dim_time(spark))
 
 
+def metrics_by_attributes(
+    spark: SparkSession, data_dir: str, attributes: tuple[str, ...] = ("payment_type_name", "vendor_name", "month_number", "time_period"),
+) -> DataFrame:
+    """Trips, revenue, duration and fare per mile by the named attributes, with
+    subtotals for every subset of them."""
+    land = landing(spark, data_dir)
+    dimensions = {
+        "dim_payment_type": models.dim_payment_type(read_codes(spark, data_dir, "payment_codes")),
+        "dim_vendor": models.dim_vendor(read_codes(spark, data_dir, "vendor_codes")),
+        "dim_rate_code": models.dim_rate_code(read_codes(spark, data_dir, "rate_codes")),
+        "dim_location": models.dim_location(models.stg_trips(land)), "dim_date": models.dim_date(spark), "dim_time": models.dim_time(spark),
+    }
+    return reports.metrics_by_attributes(models.build_fact(land), dimensions, list(attributes))
+
+
+def taxis_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis on a trip at once in every clock hour, each trip's latest version."""
+    latest = merge.latest_per_key(landing(spark, data_dir), LANDING_KEY, load_order("_dlt_load_id"))
+    return reports.taxis_under_way(models.int_trips_enriched(models.stg_trips(latest)))
+
+
 def trips_by_time_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue, speed and rush share by period of day and weekend."""
     return reports.trips_by_time_period(

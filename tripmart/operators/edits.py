@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.merge import latest_per_key
 from tripmart.operators.scan import running_totals
 
 PAYLOAD_MAP = "map<string,string>"
@@ -99,6 +100,15 @@ def apply_deletes(target: DataFrame, deletes: DataFrame, key: str) -> EditResult
     return EditResult(rows, unmatched_requests(target, deletes, key))
 
 
+def edited_versions(rows: DataFrame, updates: DataFrame, key: str, order: Column, load_id: str) -> DataFrame:
+    """New versions of the rows that update requests name, as a load of their own: the
+    latest row of each key by `order`, with the requested values and `load_id`."""
+    asked = updates.select(F.col("pk_value").alias("_asked")).where("_asked IS NOT NULL").distinct()
+    named = rows.join(broadcast_if_small(asked), rows[key] == F.col("_asked"), "left_semi")
+    edited = apply_updates(latest_per_key(named, key, order), updates, key).rows
+    return edited.withColumns({"_dlt_load_id": F.lit(load_id), "_dlt_id": F.md5(F.concat_ws("|", F.lit(load_id), key))})
+
+
 def rows_from_payloads(requests: DataFrame, schema: T.StructType) -> DataFrame:
     """Each request's payload as a row of `schema`: fields fill same-named
     columns in the column's type, others are NULL, unknown fields ignored."""

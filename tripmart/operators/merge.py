@@ -93,3 +93,16 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, order: Column | None =
     keys = broadcast_if_small(keys)
     kept = target.join(keys, target[f"`{key}`"] == keys["_batch_key"], "left_anti")
     return widen(kept, schema).unionByName(widen(reduced, schema))
+
+
+def upsert_newest(target: DataFrame, batch: DataFrame, key: str, order: Column) -> DataFrame:
+    """Merge a batch of the target's columns such that the row with the greatest
+    `order` stays for every key of the batch, be it the target's or the batch's.
+
+    Batches may thus come late, out of order or twice: what they leave is the same.
+    Of the target, only rows whose key is in the batch are compared.
+    """
+    keys = broadcast_if_small(batch.select(F.col(key).alias("_batch_key")).where("_batch_key IS NOT NULL").distinct())
+    same = target[key] == keys["_batch_key"]
+    rivals = target.join(keys, same, "left_semi").unionByName(batch)
+    return target.join(keys, same, "left_anti").unionByName(latest_per_key(rivals, key, order))

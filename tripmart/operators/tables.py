@@ -6,7 +6,6 @@ are aggregates that read no column data.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,25 +83,37 @@ def preview(df: DataFrame, key_order: list[str], n: int = 10) -> Preview:
     return Preview(cols.withColumn("row_count", total), rows)
 
 
-_READ_ONLY_START = re.compile(r"^\s*(\(\s*)*(SELECT|WITH|VALUES|TABLE|FROM)\b", re.IGNORECASE)
-_WRITE_WORDS = re.compile(
-    r"\b(INSERT|UPDATE|DELETE|MERGE|CREATE|DROP|ALTER|TRUNCATE|LOAD|MSCK|REFRESH|CACHE|UNCACHE|"
-    r"ADD|SET|RESET|USE|GRANT|REVOKE|ANALYZE|REPAIR|CALL|EXECUTE)\b",
-    re.IGNORECASE,
-)
-_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
+# What a statement that does more than read becomes in Spark's parser.
+_ACTING = ["Command", "ParsedStatement"]
+
+
+def _acts(spark: SparkSession, plan) -> bool:
+    """Whether any part of a parsed plan, common table expressions included, writes or
+    changes the session."""
+    kinds = [spark._jvm.java.lang.Class.forName(f"org.apache.spark.sql.catalyst.plans.logical.{x}") for x in _ACTING]
+    open_plans = [plan]
+    while open_plans:
+        node = open_plans.pop()
+        if any(kind.isInstance(node) for kind in kinds):
+            return True
+        children = node.children()
+        open_plans += [children.apply(i) for i in range(children.size())]
+    return False
 
 
 def run_read_only_sql(spark: SparkSession, query: str, views: dict[str, DataFrame],
                       args: dict | None = None) -> DataFrame:
     """Run a query over the given tables, registered as temporary views.
 
-    Only queries are accepted: a statement must start as one and, outside
-    quoted text, name no writing or session command. Values are passed as
-    bound parameters, never pasted into the text.
+    Only queries are accepted, as Spark's own parser reads them: whatever it takes for a
+    statement that writes, defines or sets something is refused before it runs. Values
+    are passed as bound parameters, never pasted into the text.
     """
-    bare = _QUOTED.sub("''", query)
-    if not _READ_ONLY_START.match(bare) or _WRITE_WORDS.search(bare) or ";" in bare.strip().rstrip(";"):
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(query)
+    except Exception as error:
+        raise ValueError("only a single read-only query is accepted") from error
+    if _acts(spark, plan):
         raise ValueError("only a single read-only query is accepted")
     for name, df in views.items():
         df.createOrReplaceTempView(name)

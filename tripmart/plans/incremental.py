@@ -82,12 +82,17 @@ def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.Str
     return read_fact(wh, table, schema)
 
 
-def latest_fact_rows(landing: DataFrame) -> DataFrame:
-    """Fact rows for landing rows, stamped with their own load time, one
-    per trip_key: the version loaded last."""
+def loaded_fact_rows(landing: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
+    """Fact rows for landing rows, stamped with their own load time; columns named in
+    `carry` follow."""
     stamped = landing.withColumn("_loaded_at", load_time("_dlt_load_id"))
-    enriched = models.int_trips_enriched(models.stg_trips(stamped, carry=["_loaded_at"]), F.col("_loaded_at"))
-    return merge.latest_per_key(models.fct_trips(enriched), FACT_KEY, F.col("_loaded_at"))
+    staged = models.stg_trips(stamped, carry=["_loaded_at", *carry])
+    return models.fct_trips(models.int_trips_enriched(staged, F.col("_loaded_at"), carry), carry)
+
+
+def latest_fact_rows(landing: DataFrame) -> DataFrame:
+    """Fact rows for landing rows, one per trip_key: the version loaded last."""
+    return merge.latest_per_key(loaded_fact_rows(landing), FACT_KEY, F.col("_loaded_at"))
 
 
 def incremental_load(wh: Warehouse, table: str, landing: DataFrame) -> DataFrame:

@@ -110,11 +110,12 @@ def validity_filter(pickup="pickup_datetime", dropoff="dropoff_datetime") -> Col
     return (p < d) & (minute_boundaries(p, d) <= MAX_TRIP_MINUTES)
 
 
-def int_trips_enriched(stg: DataFrame, loaded_at: Column | dt.datetime | None = None) -> DataFrame:
+def int_trips_enriched(stg: DataFrame, loaded_at: Column | dt.datetime | None = None, carry: list[str] | tuple = ()) -> DataFrame:
     """Staged trips with surrogate and dimension keys, duration and speed.
 
     `loaded_at` is a TIMESTAMP column (for example the load time of each
     row) or an instant; it defaults to a fixed time so rebuilds are equal.
+    Columns named in `carry` follow unchanged.
     """
     if loaded_at is None:
         loaded = timestamp_literal(DEFAULT_LOADED_AT)
@@ -155,13 +156,14 @@ def int_trips_enriched(stg: DataFrame, loaded_at: Column | dt.datetime | None =
         F.col("data_year"),
         F.col("data_month"),
         loaded.alias("_loaded_at"),
+        *[F.col(c) for c in carry],
     )
 
 
-def fct_trips(enriched: DataFrame) -> DataFrame:
+def fct_trips(enriched: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
     """The trip fact: enriched rows without the raw timestamps, unique_id
-    renamed trip_id. Repeats are kept."""
-    return enriched.withColumnRenamed("unique_id", "trip_id").select(*FACT_COLUMNS)
+    renamed trip_id. Repeats are kept; columns named in `carry` follow."""
+    return enriched.withColumnRenamed("unique_id", "trip_id").select(*FACT_COLUMNS, *carry)
 
 
 def build_fact(landing: DataFrame, loaded_at=None) -> DataFrame:

@@ -9,7 +9,7 @@ Money is summed exactly to the cent as decimals, then returned as doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import money_sum
@@ -217,3 +217,82 @@ def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
         sides.append(day)
     both = sides[0].join(sides[1], "pickup_date_key", "full_outer")
     return both.select("pickup_date_key", "trips_before", "trips_after", "revenue_before", "revenue_after").na.fill(0)
+
+
+# The fact's key into each dimension that reports can take attributes from; zones are
+# those of the pickup.
+ATTRIBUTE_KEYS = {
+    "dim_payment_type": ("payment_type_key", "payment_type_key"), "dim_vendor": ("vendor_key", "vendor_key"),
+    "dim_rate_code": ("rate_code_key", "rate_code_key"), "dim_location": ("pickup_location_key", "location_key"),
+    "dim_date": ("pickup_date_key", "date_key"), "dim_time": ("pickup_time_key", "time_key"),
+}
+
+
+def metrics_by_attributes(fact: DataFrame, dimensions: dict[str, DataFrame], attributes: list[str]) -> DataFrame:
+    """Trips, revenue, mean duration and fare per mile by any attributes of the six
+    dimensions, with subtotals for every subset of them.
+
+    `grouped_by` names a row's subset; an attribute outside it is NULL, as is one
+    without a dimension row. The fact is read once and reduced to one row for each
+    combination of values; only these rows are added up for the subsets.
+    """
+    owners = {a: [name for name in ATTRIBUTE_KEYS if a in dimensions[name].columns] for a in attributes}
+    unclear = [a for a, found in owners.items() if len(found) != 1]
+    if unclear or len(owners) != len(attributes):
+        raise ValueError(f"not an attribute of one dimension, or named twice: {', '.join(unclear or attributes)}")
+    joined = fact
+    for name in dict.fromkeys(found[0] for found in owners.values()):
+        key, own_key = ATTRIBUTE_KEYS[name]
+        own = [a for a, found in owners.items() if found == [name]]
+        side = dimensions[name].select(F.col(own_key).alias("_key"), *[F.col(a).alias(f"_{a}") for a in own])
+        joined = joined.join(broadcast_if_small(side), F.col(key) == F.col("_key"), "left").drop("_key")
+    cents = "decimal(18,2)"
+    finest = joined.groupBy(*[F.col(f"_{a}").alias(a) for a in attributes]).agg(
+        F.count("*").alias("n"), F.sum(F.col("total_amount").cast(cents)).alias("total"), F.sum(F.col("fare_amount").cast(cents)).alias("fare"),
+        F.sum("trip_distance_miles").alias("miles"), F.sum("trip_duration_minutes").alias("minutes"), F.count("trip_duration_minutes").alias("timed"),
+    )
+    within = F.array_compact(F.array(*[F.when(F.grouping(a) == 0, F.lit(a)) for a in attributes]))
+    return finest.cube(*attributes).agg(
+        within.alias("subset"), F.sum("n").alias("trips"), F.sum("total").cast("double").alias("revenue"),
+        F.when(F.sum("timed") > 0, F.sum("minutes") / F.sum("timed")).alias("avg_duration"),
+        F.when(F.sum("miles") != 0, F.sum("fare").cast("double") / F.sum("miles")).alias("fare_per_mile"),
+    ).select(F.array_join("subset", ",").alias("grouped_by"), *attributes, "trips", "revenue", "avg_duration", "fare_per_mile")
+
+
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def _wall_micros(c: str) -> Column:
+    """Microseconds of a wall-clock time since 1970, whatever the session's zone."""
+    seconds = f"(datediff({c}, DATE'1970-01-01') * 86400L + hour({c}) * 3600 + minute({c}) * 60 + extract(SECOND FROM {c}))"
+    return F.expr(f"CAST({seconds} * 1000000 AS BIGINT)")
+
+
+def _wall_time(micros: str) -> Column:
+    return F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, CAST({micros} AS DECIMAL(24, 0)) / 1000000)")
+
+
+def taxis_under_way(trips: DataFrame) -> DataFrame:
+    """How many trips are under way at once in every clock hour, at most and on average.
+
+    A trip counts from its pickup up to, but not at, its drop-off. It is cut at the full
+    hours, so that each hour is counted on its own; changes at the same moment are added
+    up before they are put in order, which bounds the rows of the busiest hour.
+    """
+    hour = 3_600_000_000
+    spans = trips.select(_wall_micros("pickup_datetime").alias("start"), _wall_micros("dropoff_datetime").alias("stop"))
+    parts = spans.select("start", "stop", F.explode(F.expr(f"sequence(start div {hour}, (stop - 1) div {hour})")).alias("hour"))
+    begin, end = F.greatest("start", F.col("hour") * hour), F.least("stop", (F.col("hour") + 1) * hour)
+    changes = parts.select("hour", F.inline(F.array(
+        F.struct(begin.alias("at"), F.lit(1).alias("change"), (F.col("start") >= F.col("hour") * hour).cast("int").alias("started"), (end - begin).alias("time")),
+        F.struct(end.alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started"), F.lit(0).cast("long").alias("time")),
+    )))
+    moments = changes.groupBy("hour", "at").agg(F.sum("change").alias("change"), F.sum("started").alias("started"), F.sum("time").alias("time"))
+    under_way = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    peaks = moments.withColumn("under_way", under_way).groupBy("hour").agg(
+        F.sum("started").alias("trips_started"), F.max(F.struct("under_way", (-F.col("at")).alias("before"))).alias("peak"), (F.sum("time") / hour).alias("avg_trips"),
+    )
+    return peaks.select(
+        _wall_time(f"hour * {hour}").alias("hour_start"), "trips_started", F.col("peak.under_way").alias("peak_trips"),
+        _wall_time("-peak.before").alias("peak_at"), "avg_trips",
+    )

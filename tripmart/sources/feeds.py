@@ -16,14 +16,38 @@ from tripmart.functions.columns import nan_to_null
 from tripmart.functions.names import normalized_names
 from tripmart.operators.merge import append_evolving
 from tripmart.sources.tables import LANDING_COLUMNS, LANDING_SCHEMA
+from tripmart.sources.warehouse import path_exists
 
 FEED_FILE_PATTERN = r"([a-z]+)_tripdata_(\d{4})-(\d{2})"
+TAXI_TYPES = ["yellow", "green", "fhvhv", "fhv"]
 
+# Columns whose capitals do not follow the words in their names.
+LANDED_NAMES = {"PUlocationID": "pu_location_id", "DOlocationID": "do_location_id", "dropOff_datetime": "dropoff_datetime"}
 
-def read_monthly_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Monthly files with an explicit schema, plus `source_file` and
-    `file_row` (the row's position in its file, from 0) when the files do
-    not already carry them."""
+
+def month_files(spark: SparkSession, folder: str, taxi_types: list[str], months: list[tuple[int, int]]) -> dict[str, list[str]]:
+    """Paths of the monthly files of each taxi type for (year, month) pairs, planned
+    from their names. Nothing is read; a file that is not there is an error."""
+    unknown = set(taxi_types) - set(TAXI_TYPES)
+    if unknown:
+        raise ValueError(f"no such taxi type: {', '.join(sorted(unknown))}")
+    paths = {t: [f"{folder.rstrip('/')}/{t}_tripdata_{year}-{month:02d}.parquet" for year, month in sorted(set(months))] for t in taxi_types}
+    missing = [path for own in paths.values() for path in own if not path_exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"no monthly file: {', '.join(missing)}")
+    return paths
+
+
+def month_range(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int, int]]:
+    """All (year, month) pairs from `first` to `last`, both included."""
+    return [(n // 12, n % 12 + 1) for n in range(first[0] * 12 + first[1] - 1, last[0] * 12 + last[1])]
+
+
+def read_monthly_files(spark: SparkSession, paths: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Monthly files with an explicit schema, or else with all columns that any of them
+    has, plus `source_file` and `file_row` (the row's position in its file, from 0)."""
+    if schema is None:
+        schema = spark.read.option("mergeSchema", "true").parquet(*paths).schema
     base = T.StructType([f for f in schema.fields if f.name not in ("source_file", "file_row")])
     df = spark.read.schema(base).parquet(*paths)
     return df.select(
@@ -60,7 +84,7 @@ def land_feed(feed: DataFrame, taxi_type: str, load_id: str) -> DataFrame:
     input and load id.
     """
     trip_cols = [c for c in feed.columns if c not in ("source_file", "file_row")]
-    new_names = normalized_names(trip_cols)
+    new_names = normalized_names(trip_cols, LANDED_NAMES)
     dtypes = dict(feed.dtypes)
     renamed = []
     for old, new in zip(trip_cols, new_names):

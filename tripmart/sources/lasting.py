@@ -29,6 +29,11 @@ from tripmart.sources.warehouse import _filesystem, cut_lineage
 VERSION = "version"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later applications find as well: one in Spark's warehouse."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
 def _folders(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a pattern, on any Hadoop-compatible store, in order."""
     path, fs = _filesystem(spark, pattern)
