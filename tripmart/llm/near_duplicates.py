@@ -11,9 +11,11 @@ their documents enter further trees: at every depth, a pair at the threshold sha
 a node with a probability of at least `RECALL`.
 
 Copies would share all branches for ever. Equal sets are therefore joined first,
-and large nodes compare all their members with a few leaders before they branch:
-what is connected by then needs no more comparisons, as only components are asked
-for. Every link is confirmed on the full shingle sets.
+and large nodes compare all their members with a few leaders. Documents that are then
+still apart from most of their node are compared with all of it, block by block, on
+their full shingle sets; a pair of blocks gives no more links than it takes to connect
+its documents, as only components are asked for. Nodes too large for that branch
+further. All other links are confirmed on the full shingle sets, too.
 """
 
 from __future__ import annotations
@@ -35,9 +37,11 @@ TOKENS = 64
 TREES = 16
 RECALL = 0.99
 FIRST_DEPTH = 3
-# Largest node compared exhaustively at first, and once copies are out of it.
+# Largest node whose pairs are listed, and largest one that is compared in blocks.
 SMALL_NODE = 32
-BLOCK = 512
+LARGE_NODE = 1 << 15
+# Documents and shingles of a block, and shingles counted at a time.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES, COUNTED = 1024, 1 << 19, 4096
 LEADERS = 8
 # Standard errors below the threshold at which minwise tokens rule out a pair.
 ERRORS = 4
@@ -166,31 +170,6 @@ def _close(pairs: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
     )
 
 
-def _close_across(left: DataFrame, right: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
-    """The pairs (a, b) of ids in `left` and `right` (key, id) under one key
-    whose tokens allow for a similarity of `percent`. Ids meet in blocks of
-    about `BLOCK`, so no row is made for a pair that is not close."""
-    least = _least(percent)
-
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        side = side.distinct()
-        sizes = side.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-        rows = side.join(sizes, "key").join(sets.select("id", "tokens"), "id")
-        return rows.groupBy("key", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(F.collect_list(F.struct("id", "tokens")).alias(name)).drop("block")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in zip(batch.column("left"), batch.column("right")):
-                (ids_a, a), (ids_b, b) = ((x.values.field("id").to_numpy(), unpacked(x.values.field("tokens"), np.uint32).reshape(-1, TOKENS)) for x in (a, b))
-                same = np.zeros((len(a), len(b)), np.uint8)
-                for i in range(TOKENS):
-                    same += a[:, i, None] == b[None, :, i]
-                i, j = np.nonzero(same >= least)
-                yield pa.record_batch({"a": ids_a[i], "b": ids_b[j]})
-
-    return blocks(left, "left").join(blocks(right, "right"), "key").select("left", "right").mapInArrow(compare, "a long, b long")
-
-
 def _confirmed(close: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
@@ -238,20 +217,93 @@ def _shared_nodes(nodes: DataFrame) -> DataFrame:
     return cut_lineage(nodes.join(nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node"))
 
 
-def _unconnected(members: DataFrame, leaders: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
-    """Members (node, id, apart, leader) of the nodes that hold more than one
-    component. `apart` are those outside the node's largest component; `leader`
-    is one that the member has a link with, or is, else NULL."""
+def _unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members (node, id, apart) of the nodes that hold more than one component. `apart`
+    are those outside the node's largest component."""
     placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = placed.groupBy("node", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_members = placed.join(main, "node").select("node", "id", (F.col("component") != F.col("main.component")).alias("apart"))
-    both_ways = links.union(links.select("b", "a")).distinct().toDF("id", "leader")
-    led = (
-        leaders.toDF("node", "leader").join(both_ways, "leader").select("node", "id", "leader")
-        .union(leaders.select("node", F.col("b").alias("id"), "b")).groupBy("node", "id").agg(F.min("leader").alias("leader"))
+    main = parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"), F.sum("n").alias("size")).where("parts > 1")
+    return cut_lineage(placed.join(main, "node").select("node", "id", "size", (F.col("component") != F.col("main.component")).alias("apart")))
+
+
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of each set in `left` with each in `right`."""
+    sides = [np.concatenate(x) for x in (left, right)]
+    shared = np.intersect1d(*sides)
+    common = np.zeros((len(left), len(right)), np.float32)
+    places = []
+    for sets, values in zip((left, right), sides):
+        doc = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        at = np.minimum(np.searchsorted(shared, values), max(len(shared) - 1, 0))
+        held = shared[at] == values if len(shared) else np.zeros(len(values), bool)
+        order = np.argsort(at[held], kind="stable")
+        places.append((doc[held][order], at[held][order]))
+    for begin in range(0, len(shared), COUNTED):
+        a, b = (np.zeros((len(x), COUNTED), np.float32) for x in (left, right))
+        for matrix, (doc, at) in zip((a, b), places):
+            first, last = np.searchsorted(at, [begin, begin + COUNTED])
+            matrix[doc[first:last], at[first:last] - begin] = 1
+        common += a @ b.T
+    return common
+
+
+def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (row, column) of a matrix that connect all that its links connect."""
+    open_rows, open_columns = linked.any(axis=1), linked.any(axis=0)
+    rows, columns = [], []
+    while open_rows.any():
+        reached = np.array([open_rows.argmax()])
+        open_rows[reached] = False
+        while len(reached):
+            new = np.flatnonzero(linked[reached].any(axis=0) & open_columns)
+            open_columns[new] = False
+            rows.append(reached[linked[np.ix_(reached, new)].argmax(axis=0)] if len(new) else new)
+            columns.append(new)
+            if not len(new):
+                break
+            reached = np.flatnonzero(linked[:, new].any(axis=1) & open_rows)
+            open_rows[reached] = False
+            if len(reached):
+                rows.append(reached)
+                columns.append(new[linked[np.ix_(reached, new)].argmax(axis=1)])
+    return (np.concatenate(rows), np.concatenate(columns)) if rows else (np.zeros(0, int), np.zeros(0, int))
+
+
+def _links_in_blocks(placed: DataFrame, sizes: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) of the nodes' documents that stand apart with all documents of
+    their nodes, as far as they connect any."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"id": batch.column("id"), "shingles": pa.array([x.tobytes() for x in shingle_sets(batch.column("text"), shingle)], pa.binary())})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for both in batch.column("both"):
+                blocks: dict[int, list] = {}
+                for doc in both.values.to_pylist():
+                    blocks.setdefault(doc["block"], []).append((doc["id"], np.frombuffer(doc["shingles"], np.uint64)))
+                left, right = (list(blocks.values()) * 2)[:2] if len(blocks) == 1 else blocks.values()
+                (ids_a, a), (ids_b, b) = zip(*left), zip(*right)
+                common = _common(a, b)
+                union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - common
+                linked = (100 * common >= percent * union) & (np.array(ids_a)[:, None] != np.array(ids_b))
+                i, j = _spanning(linked)
+                yield pa.record_batch({"a": np.array(ids_a, np.int64)[i], "b": np.array(ids_b, np.int64)[j]})
+
+    rows = placed.join(sizes.select("id", "n"), "id")
+    # Blocks of those apart come first; a pair of blocks needs one of them.
+    count = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES))
+    blocks = rows.groupBy("node", "apart").agg(count.alias("blocks")).groupBy("node").agg(
+        F.coalesce(F.sum(F.when(F.col("apart"), F.col("blocks"))), F.lit(0)).alias("first"), F.sum("blocks").alias("all")
     )
-    return cut_lineage(open_members.join(led, ["node", "id"], "left"))
+    place = F.xxhash64("id")
+    own = F.when(F.col("apart"), F.pmod(place, "first")).otherwise(F.col("first") + F.pmod(place, F.greatest(F.col("all") - F.col("first"), F.lit(1))))
+    partners = F.when(F.col("apart"), F.sequence(F.lit(0), F.col("all") - 1)).otherwise(F.sequence(F.lit(0), F.col("first") - 1))
+    dealt = rows.join(blocks, "node").select("node", "id", own.alias("block"), F.explode(partners).alias("partner"))
+    sets = texts.join(placed.select("id").distinct(), "id", "left_semi").mapInArrow(read, "id long, shingles binary")
+    met = dealt.join(sets, "id").groupBy("node", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    return met.agg(F.collect_list(F.struct("block", "id", "shingles")).alias("both")).select("both").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -295,43 +347,30 @@ def near_duplicates(
 
         return enter
 
-    sketches = sets.select("id", "sketch")
-    components, links, pending, small = None, None, None, SMALL_NODE
-    depth, trees = FIRST_DEPTH, _trees(FIRST_DEPTH, share)
+    links, depth, trees = None, FIRST_DEPTH, _trees(FIRST_DEPTH, share)
     while True:
-        large = open_nodes.where(F.col("size") > small)
+        large = open_nodes.where(F.col("size") > SMALL_NODE)
         leaders = large.groupBy("node", F.pmod(F.xxhash64("id"), F.lit(LEADERS))).agg(F.min(F.struct(F.col("id").alias("b"), F.col("sketch").alias("sketch_b"))).alias("leader")).select("node", "leader.*")
-        pairs = _pairs_within(open_nodes.where(F.col("size") <= small), percent).union(_pairs_with_leaders(large, leaders, percent))
-        close = _close(pairs, sets, percent)
-        found = _confirmed(close if pending is None else close.union(pending), texts, shingle, percent)
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = connected_components(links)
-        placed = _unconnected(large.select("node", "id"), leaders.select("node", "b"), links, components)
+        pairs = _pairs_within(open_nodes.where(F.col("size") <= SMALL_NODE), percent).union(_pairs_with_leaders(large, leaders, percent))
+        found = _confirmed(_close(pairs, sets, percent), texts, shingle, percent)
+        links = found if links is None else links.union(found)
+        components = connected_components(links)
+        placed = _unconnected(large.select("node", "id"), components)
         if placed.isEmpty():
             break
-        # A member with a link to a leader can only be linked with documents at
-        # most twice as far from that leader as a link may span. Those are
-        # compared with it; all others branch further, without such members.
-        apart, led = placed.where("apart"), placed.where("NOT apart AND leader IS NOT NULL")
-        one = led.groupBy("id").agg(F.min("leader").alias("leader"))
-        heads = led.select("node", "id").join(one, "id").select("node", "leader").distinct()
-        around = (
-            apart.select("node", "id").join(sketches, "id").toDF("a", "node", "sketch_a")
-            .join(heads.join(sketches.toDF("leader", "sketch_b"), "leader").withColumnRenamed("leader", "b"), "node")
-            .where(_alike("sketch_a", "sketch_b", 2 * percent - 100)).select("a", "b")
-        )
-        around = _close(around, sets, 2 * percent - 100)
-        around = around.union(around.select("b", "a")).toDF("id", "key").join(apart.select("id").distinct(), "id", "left_semi")
-        pending = _close_across(around.select("key", "id"), one.select(F.col("leader").alias("key"), "id"), sets, percent).distinct()
-        deeper = placed.where("apart OR leader IS NULL").join(sets.select("id", "tokens", "sketch"), "id").select("node", "id", "tokens", "sketch")
-        nodes = deeper.mapInArrow(below, "node long, id long, sketch long")
+        links = links.union(cut_lineage(_links_in_blocks(placed.where(F.col("size") <= LARGE_NODE), sets, texts, shingle, percent)))
+        rest = placed.where(F.col("size") > LARGE_NODE)
+        if rest.isEmpty():
+            components = connected_components(links)
+            break
+        tokens = sets.select("id", "tokens", "sketch")
+        nodes = rest.select("node", "id").join(tokens, "id").select("node", "id", "tokens", "sketch").mapInArrow(below, "node long, id long, sketch long")
         depth, entered = depth + 1, trees
         trees = _trees(depth, share)
         if trees > entered:
-            rows = sets.select("id", "tokens", "sketch").join(placed.where("apart OR leader IS NULL").select("id").distinct(), "id", "left_semi")
+            rows = tokens.join(rest.select("id").distinct(), "id", "left_semi")
             nodes = nodes.union(rows.mapInArrow(in_new_trees(range(entered, trees), depth), "node long, id long, sketch long"))
-        open_nodes, small = _shared_nodes(nodes), BLOCK
+        open_nodes = _shared_nodes(nodes)
 
     joined = (
         profiles.select("id", *key).dropDuplicates(["id"]).join(sets.select(*key, F.col("id").alias("first")), key, "left")
