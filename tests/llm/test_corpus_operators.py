@@ -23,7 +23,7 @@ from tripmart.llm.language_model import score_texts
 from tripmart.llm.licenses import scan_licenses
 from tripmart.llm.near_duplicates import near_duplicates
 from tripmart.llm.quality import fit_quality, score_quality
-from tripmart.llm.repeats import remove_repeats
+from tripmart.llm.repeats import cut_repeats, remove_repeats
 from tripmart.llm.sharding import assign_shards
 from tripmart.llm.similar_vectors import similar_vectors
 from tripmart.llm.toxicity import fit_toxicity, with_toxicity
@@ -87,6 +87,27 @@ def test_repeated_windows_go(docs, texts):
     assert spaced[62] == texts[62] and spaced[60] is None
 
 
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    shared, own = " ".join(f"s{i}" for i in range(25)), [" ".join(f"{c}{i}" for i in range(30)) for c in "abc"]
+    rows = [(1, f"{own[0]} {shared}", 1, 5), (2, own[1], 1, 5), (2, f"{own[2]} {shared}", 2, 6), (2, None, 3, 7), (None, shared, 4, 8), (3, own[1], 5, 9), (3, own[1], 6, 9)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, row long, n_chars int")
+    cut = {r.row if r.row > 1 else (r.doc_id, r.row): r.text for r in cut_repeats(frame).collect()}
+    assert cut == {(1, 1): rows[0][1], (2, 1): own[1], 2: f"{own[2]} ", 3: None, 4: shared, 5: "", 6: ""}
+    assert cut_repeats(frame).schema == frame.schema
+    counts = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeats(frame).collect())
+    assert counts == [(0, 25, 0), (1, 55, 0), (2, 0, 0), (2, 30, 0), (2, 55, 25), (3, 30, 30), (3, 30, 30)]
+
+
+def test_pipeline_stages_keep_rows_apart(spark):
+    words = lambda c: " ".join(f"{c}{i}" for i in range(60))
+    rows = [(1, words("a")), (1, words("a")), (2, words("b")), (2, words("c")), (3, words("a") + " x"), (4, None), (4, None)]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, words("a")), (2, words("b")), (2, words("c")), (4, "")]
+    cut = corpus_pipeline.cut_passages(spark, kept, "")
+    assert cut.columns == docs.columns and sorted((r.doc_id, r.text or "") for r in cut.collect()) == sorted((r.doc_id, r.text or "") for r in kept.collect())
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for i, t in texts.items():
@@ -102,9 +123,39 @@ def test_borderline_pairs_reach_the_exact_check(spark):
     # Tokens of a pair at the threshold agree in 40 of 64 places or fewer about once in 1,100 times.
     a, b = np.arange(64, dtype=np.uint32), np.arange(64, dtype=np.uint32)
     b[40:] += 100
-    sets = spark.createDataFrame([(1, bytearray(a.tobytes())), (2, bytearray(b.tobytes()))], "id long, tokens binary")
-    left, right = (spark.createDataFrame([(7, i)], "key long, id long") for i in (1, 2))
-    assert [tuple(x) for x in near_duplicates_module._close_across(left, right, sets, 80).collect()] == [(1, 2)]
+    sets = spark.createDataFrame([(1, 9, bytearray(a.tobytes())), (2, 9, bytearray(b.tobytes()))], "id long, n long, tokens binary")
+    pairs = spark.createDataFrame([(2, 1)], "a long, b long")
+    assert [tuple(x) for x in near_duplicates_module._close(pairs, sets, 80).collect()] == [(1, 2)]
+
+
+def test_blocks_connect_all_that_is_similar():
+    random = np.random.default_rng(8)
+    for density in (0.0, 0.02, 0.1, 0.9):
+        linked = random.random((40, 30)) < density
+        i, j = near_duplicates_module._spanning(linked)
+        assert linked[i, j].all() and len(i) <= 69
+        pairs = lambda rows, columns: components(range(70), [(r, 40 + c) for r, c in zip(rows.tolist(), columns.tolist())])
+        assert pairs(i, j) == pairs(*np.nonzero(linked))
+    sets = [np.unique(random.integers(0, 9000, random.integers(1, 3000))).astype(np.uint64) for _ in range(12)]
+    common = near_duplicates_module._common(sets[:7], sets[7:])
+    assert common.tolist() == [[len(np.intersect1d(a, b)) for b in sets[7:]] for a in sets[:7]]
+
+
+@pytest.mark.parametrize("large, block", [(1 << 15, 1024), (1 << 15, 7), (24, 1024)])
+def test_large_nodes(spark, monkeypatch, large, block):
+    monkeypatch.setattr(near_duplicates_module, "SMALL_NODE", 2)
+    monkeypatch.setattr(near_duplicates_module, "LARGE_NODE", large)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_DOCUMENTS", block)
+    random = np.random.default_rng(6)
+    base, made = random.integers(0, 10**6, 60), {}
+    for i in range(90):  # a group on one template, most of it a little less similar than asked for
+        own = base.copy()
+        own[random.permutation(60)[: i % 12]] = random.integers(0, 10**6, i % 12)
+        made[i] = " ".join(map(str, own))
+    sets = {i: set(t.split()) for i, t in made.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    found = near_duplicates(spark.createDataFrame(list(made.items()), "doc_id long, text string"), shingle=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == components(sets, links)
 
 
 def test_pairs_meet_in_deep_nodes():

@@ -25,9 +25,11 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tripmart.llm.repeated_ids import split_by_id
 from tripmart.llm.words import Words, column, mix, packed, sequence_hashes, unpacked, words_of
 
 PREFIX = 8
@@ -86,15 +88,29 @@ def _later(ids: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 20) -> DataFrame:
+def _texts(docs: DataFrame, id_column: str, text_column: str, window: int) -> DataFrame:
+    """(id, text, base, row) of every row, `row` with its other columns. Rows that share
+    an id are one document, in order of their texts: their words are counted from
+    `base` on, with a gap between them."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != text_column]
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), F.struct(*rest).alias("row"))
+    alone, sharing = split_by_id(rows, "id")
+    alone = alone.withColumn("base", F.lit(0))
+    if sharing is None:
+        return alone
+    before = Window.partitionBy("id").orderBy("text").rowsBetween(Window.unboundedPreceding, -1)
+    base = F.coalesce(F.sum(F.octet_length(F.coalesce("text", F.lit(""))) + window).over(before), F.lit(0)).cast("int")
+    return alone.unionByName(sharing.withColumn("base", base))
+
+
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Runs of windows whose words also start earlier, as rows (id, start, n):
     the windows that start at words start .. start + n - 1 of the document.
 
     Earlier means in a document with a smaller id, or before it in the same
-    one. Rows without an id or text have no windows; rows with one id count as
-    one place. An empty table gives no rows.
+    one. Rows without an id or text have no windows. An empty table gives no rows.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
+    texts = texts.select("id", "text", "base").where("id IS NOT NULL")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
 
@@ -131,7 +147,7 @@ def repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_column: st
                 at, value = at[kept], value[kept]
                 doc = np.searchsorted(words.first, at, "right") - 1
                 ids, hashes = column(batch, "id")[words.row + doc], sequence_hashes(words.hash, window)[at]
-                at = (at - words.first[doc]).astype(np.int32)
+                at = (at - words.first[doc] + column(batch, "base")[words.row + doc]).astype(np.int32)
                 repeat = _later(ids, at, hashes)
                 bucket = (value % np.uint64(groups)).astype(np.int32)
                 yield packed(bucket[~repeat], {"ids": ids[~repeat], "at": at[~repeat], "hashes": hashes[~repeat]})
@@ -148,30 +164,22 @@ def repeated_windows(docs: DataFrame, id_column: str = "doc_id", text_column: st
         return pa.table({"id": ids, "start": start.astype(np.int32), "n": n.astype(np.int32)})
 
     return (
-        texts.join(shared, "id").select("id", "text", "prefixes")
+        texts.join(shared, "id").select("id", "text", "base", "prefixes")
         .mapInArrow(suffixes, "bucket int, ids binary, at binary, hashes binary")
         .groupBy("bucket").applyInArrow(deep_nodes, "id long, start int, n int")
     )
 
 
-def remove_repeats(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 20, keep_spacing: bool = False
-) -> DataFrame:
-    """Each document without the words of windows that also start earlier.
-
-    Returns (id, n_words, n_removed, kept_text). Kept words are joined by one
-    space, or, with `keep_spacing`, the text keeps its own white space and is
-    unchanged where nothing goes. Windows are judged on the input. NULL text
-    has no words and gives NULL kept_text with `keep_spacing`, else an empty
-    one; rows without an id lose nothing; other columns are not read.
-    """
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    runs = repeated_windows(docs, id_column, text_column, window).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("lengths"))
+def _stripped(docs: DataFrame, id_column: str, text_column: str, window: int, keep_spacing: bool) -> DataFrame:
+    """(id, row, n_words, n_removed, kept_text) for every row. Each text is cut where it
+    meets the runs of its document, so no text is looked up by id."""
+    texts = _texts(docs, id_column, text_column, window)
+    runs = _repeated_windows(texts, window).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("lengths"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, kept = [], [], []
-            for text, starts, lengths in zip(*(batch.column(c) for c in ("text", "starts", "lengths"))):
+            for text, base, starts, lengths in zip(*(batch.column(c) for c in ("text", "base", "starts", "lengths"))):
                 text = text.as_py()
                 raw = (text or "").encode()
                 words = raw.split()  # at ASCII white space only
@@ -181,16 +189,48 @@ def remove_repeats(
                     kept.append(text if keep_spacing else b" ".join(words).decode())
                     continue
                 edge = np.zeros(len(words) + 1, np.int32)
-                begin = starts.values.to_numpy()
-                np.add.at(edge, begin, 1)
-                np.add.at(edge, begin + lengths.values.to_numpy() + window - 1, -1)
+                begin, length = starts.values.to_numpy() - base.as_py(), lengths.values.to_numpy()
+                own = (begin >= 0) & (begin < len(words))  # others are in rows with the same id
+                np.add.at(edge, begin[own], 1)
+                np.add.at(edge, (begin + length)[own] + window - 1, -1)
                 stay = np.cumsum(edge[:-1]) == 0
                 removed.append(int(len(words) - stay.sum()))
-                kept.append((_with_spacing(raw, stay) if keep_spacing else b" ".join(compress(words, stay.tolist()))).decode())
-            yield pa.record_batch({"id": batch.column("id"), "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept_text": pa.array(kept, pa.string())})
+                if not removed[-1] and keep_spacing:
+                    kept.append(text)
+                else:
+                    kept.append((_with_spacing(raw, stay) if keep_spacing else b" ".join(compress(words, stay.tolist()))).decode())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("row"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                ["id", "row", "n_words", "n_removed", "kept_text"],
+            )
+
+    schema = T.StructType([T.StructField("id", T.LongType()), texts.schema["row"], *T._parse_datatype_string("n_words long, n_removed long, kept_text string").fields])
+    return texts.join(runs, "id", "left").select("id", "row", "text", "base", "starts", "lengths").mapInArrow(strip, schema)
+
+
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 20, keep_spacing: bool = False
+) -> DataFrame:
+    """Each document without the words of windows that also start earlier.
+
+    Returns (id, n_words, n_removed, kept_text). Kept words are joined by one
+    space, or, with `keep_spacing`, the text keeps its own white space and is
+    unchanged where nothing goes. Windows are judged on the input. NULL text
+    has no words and gives NULL kept_text with `keep_spacing`, else an empty
+    one; rows without an id lose nothing. Rows that share an id count as one
+    document, in order of their texts, and each gives a row of its own. Other
+    columns are not read.
+    """
+    found = _stripped(docs.select(id_column, text_column), id_column, text_column, window, keep_spacing)
+    return found.select(F.col("id").alias(id_column), "n_words", "n_removed", "kept_text")
+
 
-    out = texts.join(runs, "id", "left").select("id", "text", "starts", "lengths").mapInArrow(strip, "id long, n_words long, n_removed long, kept_text string")
-    return out.withColumnRenamed("id", id_column)
+def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 20) -> DataFrame:
+    """The rows of `docs` with all their columns, and with their texts cut as
+    `remove_repeats` does with `keep_spacing`. A document of nothing else stays, with an
+    empty text."""
+    found = _stripped(docs, id_column, text_column, window, True)
+    return found.select([F.col("kept_text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _with_spacing(raw: bytes, stay: np.ndarray) -> bytes:
