@@ -14,7 +14,8 @@ from tripmart.llm.bpe import encode_texts
 from tripmart.llm.contamination import without_contamination
 from tripmart.llm.labelled import remainder
 from tripmart.llm.near_duplicates import near_duplicates
-from tripmart.llm.repeats import remove_repeats
+from tripmart.llm.repeated_ids import split_by_id
+from tripmart.llm.repeats import cut_repeats
 from tripmart.llm.toxicity import fit_toxicity, with_toxicity
 from tripmart.sources.warehouse import cut_lineage
 
@@ -29,18 +30,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group stays, and one of equal rows."""
     copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    alone, sharing = split_by_id(docs.join(copies, "doc_id", "left_anti").select(docs.columns), "doc_id")
+    return alone if sharing is None else alone.unionByName(sharing.dropDuplicates(["doc_id", "text"]))
 
 
-def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts passages; a document of nothing else stays, with an empty text."""
-    changed = remove_repeats(docs, keep_spacing=True).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("_kept")).dropDuplicates(["doc_id"])
-    text = F.coalesce("_kept", "text")
-    out = docs.join(changed, "doc_id", "left").withColumn("text", text)
+def cut_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cuts repeated passages; a document of nothing else stays, with an empty text."""
+    cut = cut_repeats(docs)
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_kept").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+        cut = cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars").cast(docs.schema["n_chars"].dataType))
+    return cut
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
-    ("repeated_passages", cut_repeats),
+    ("repeated_passages", cut_passages),
     ("decontamination", drop_contaminated),
     ("token_ids", encode),
 ]
