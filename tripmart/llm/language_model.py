@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ GROUP_BYTES = 8 << 20
 # Bytes of the filter in one broadcast, and of text looked up for each time that a
 # worker reads all of several parts.
 PART_BYTES, RUN_BYTES = 64 << 20, 32 << 20
+# N-grams probed at a time.
+PROBED = 1 << 18
 COMMON = 2.0**-21
 # Weight of the word's own probability beside the counts after its predecessor.
 PRIOR = 500.0
@@ -96,22 +98,24 @@ class Model:
         return len(self.segments) // 2
 
     def estimate(self, grams: list[np.ndarray], kinds: list[int], parts: list[Broadcast]) -> list[np.ndarray]:
-        """Counts of the n-grams in each array (kind 0: words, 1: pairs), by probing."""
-        places = np.concatenate([self.segments[2 * (x % np.uint64(self.groups)).astype(np.int64) + kind] for x, kind in zip(grams, kinds)])
-        every, out = np.concatenate(grams), np.zeros(len(places), np.int64)
+        """Levels of the n-grams in each array (kind 0: words, 1: pairs), by probing."""
+        segments = self.segments.astype(np.int32)
+        places = np.concatenate([segments[2 * (x % np.uint64(self.groups)).astype(np.int32) + kind] for x, kind in zip(grams, kinds)])
+        every, out = np.concatenate(grams), np.zeros(len(places), np.uint8)
         for i, part in enumerate(parts):
-            left, level = np.flatnonzero(places // self.part == i), 1
-            table = part.value
-            while len(left) and level < len(_ESTIMATES):
-                bits = _bits(every[left], level, table.shape[1] * 8)
-                found = np.all(table[places[left] % self.part, bits >> 3] >> (bits & 7).astype(np.uint8) & 1, axis=0)
-                left = left[found]
-                out[left] = level
-                level += 1
+            table, own = part.value, np.flatnonzero(places // self.part == i)
+            for begin in range(0, len(own), PROBED):
+                left, level = own[begin : begin + PROBED], 1
+                while len(left) and level < len(_ESTIMATES):
+                    bits = _bits(every[left], level, table.shape[1] * 8)
+                    found = np.all(table[places[left] % self.part, bits >> 3] >> (bits & 7).astype(np.uint8) & 1, axis=0)
+                    left = left[found]
+                    out[left] = level
+                    level += 1
             if len(parts) > 1 and getattr(part, "_path", None):
                 # A broadcast keeps its value once read; without it, it reads anew.
                 del table, part._value
-        return np.split(_ESTIMATES[out], np.cumsum([len(x) for x in grams])[:-1])
+        return np.split(out, np.cumsum([len(x) for x in grams])[:-1])
 
     def log_probability(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
@@ -187,22 +191,25 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def looked_up(slices: Iterator[Words], together: int) -> Iterator[tuple]:
-        """Tokens, distinct words and pairs of each slice, with their counts;
+        """Distinct words of each slice, places of its tokens and pairs, and counts;
         `together` slices share one way through the filter."""
-        for some in batched(slices, max(together, 1)):
-            found = []
-            for w in some:
-                tokens, pairs, first = _tokens(w)
-                found.append((w, tokens, first, *np.unique(tokens, return_inverse=True), *np.unique(pairs, return_inverse=True)))
-            counts = shared.value.estimate([grams for x in found for grams in (x[3], x[5])], [0, 1] * len(found), filter_parts)
-            yield from ((*x, *counts[2 * i : 2 * i + 2]) for i, x in enumerate(found))
+        def distinct(w: Words) -> tuple:
+            tokens, pairs, first = _tokens(w)
+            (words, at), (pairs, pair_at) = (np.unique(x, return_inverse=True) for x in (tokens, pairs))
+            return w.row, first, words, at.astype(np.int32), pairs, pair_at.astype(np.int32)
+
+        # Of a slice only its n-grams are kept, each once, and not its text.
+        while found := list(map(distinct, islice(slices, max(together, 1)))):
+            levels = shared.value.estimate([grams for x in found for grams in (x[2], x[4])], [0, 1] * len(found), filter_parts)
+            for i, (row, first, words, at, _, pair_at) in enumerate(found):
+                yield row, first, words, at, pair_at, _ESTIMATES[levels[2 * i]], _ESTIMATES[levels[2 * i + 1]]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         several = len(filter_parts) > 1
         for batch in _runs(batches, RUN_BYTES if several else 0):
             ids, parts, rare = column(batch, "id"), [], []
-            for w, tokens, first, words, at, _, pair_at, counts, pair_counts in looked_up(words_of(batch.column("text")), batch.num_rows if several else 1):
+            for row, first, words, at, pair_at, counts, pair_counts in looked_up(words_of(batch.column("text")), batch.num_rows if several else 1):
                 alone = (counts + 0.1) / (m.estimated + 0.1 * (m.distinct + 1))
                 before = np.roll(at, 1)
                 before[first[:-1]] = np.searchsorted(words, END)
@@ -214,7 +221,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_column: str = "doc_id",
                 total = lambda x: np.add.reduceat(x, first[:-1])
                 parts.append((np.diff(first), total(common[at].astype(np.int64)), total(exact[at]), total(logs)))
                 other = np.flatnonzero(~common[at])
-                rare.append((ids[w.row + np.searchsorted(first, other, "right") - 1], tokens[other]))
+                rare.append((ids[row + np.searchsorted(first, other, "right") - 1], words[at[other]]))
             if parts:
                 n, known, base, logs = (np.concatenate(x) for x in zip(*parts))
                 none = lambda kind: pa.nulls(len(n), kind)
