@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.words import Words, column, mix, packed, sequence_hashes, unpacked, words_of
+from tripmart.llm.words import Words, column, mix, packed, unpacked, words_of
 from tripmart.sources.warehouse import cut_lineage
 
 BASE = 1.25
