@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.jobs.loads import sync_table
 from tripmart.jobs.warehouse import landing
 from tripmart.operators import edits
+from tripmart.operators.replay import replay_edits
 from tripmart.sources.tables import LANDING_KEY, read_table
 from tripmart.sources.warehouse import Warehouse
 
@@ -73,3 +74,16 @@ def apply_source_edits(spark: SparkSession, data_dir: str, table_name: str = "tr
     wh.write(result.rows, table_name, schema="source")
     sync_table(spark, wh.path(table_name, schema="source"), wh, table_name)
     return wh.read(table_name)
+
+
+def replay_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each request of the chained edits found and changed.
+
+    The edited table is written, and so are the updates and deletes that found no row.
+    """
+    wh = Warehouse.for_run(spark, "replay_edit_sessions")
+    result = replay_edits(landing(spark, data_dir), read_table(spark, data_dir, "chained_edits"), LANDING_KEY)
+    wh.write(result.rows, "trips")
+    report = wh.write(result.report, "requests", schema="edits")
+    wh.write(report.where("rows_matched = 0 AND action IN ('update_row', 'delete_row')"), "failed_requests", schema="edits")
+    return report

@@ -20,13 +20,14 @@ def running_totals(
     order: list[Column],
     sums: dict[str, Column] | None = None,
     maxes: dict[str, Column] | None = None,
+    before: bool = False,
 ) -> DataFrame:
-    """Add inclusive running sums and maxima, in the global `order`.
+    """Add running sums and maxima, in the global `order`.
 
     For every name in `sums` a column `name` holds the sum of its expression
     over all rows up to and including this one; likewise for `maxes`
-    (NULLs are skipped; NULL until the first value). `order` must be a total
-    order (break ties with a unique column).
+    (NULLs are skipped; NULL until the first value). With `before`, the row itself does
+    not count. `order` must be a total order (break ties with a unique column).
     """
     sums = sums or {}
     maxes = maxes or {}
@@ -34,7 +35,7 @@ def running_totals(
     # Range bounds come from a sample, which another use of this plan could draw
     # differently; hence the written copy.
     ranged = cut_lineage(df.withColumns(inputs).repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()))
-    w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
     within = ranged.withColumns(
         {**{f"_in_{n}": F.sum(f"_v_{n}").over(w) for n in sums},
          **{f"_in_{n}": F.max(f"_v_{n}").over(w) for n in maxes}}
@@ -43,12 +44,12 @@ def running_totals(
         *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums],
         *[F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes],
     )
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.broadcast(
         totals.select(
             "_bucket",
-            *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums],
-            *[F.max(f"_t_{n}").over(before).alias(f"_o_{n}") for n in maxes],
+            *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in sums],
+            *[F.max(f"_t_{n}").over(earlier).alias(f"_o_{n}") for n in maxes],
         )
     )
     out = within.join(offsets, "_bucket")
