@@ -71,6 +71,24 @@ def test_diff_rows(spark):
     assert got == {"b": ("modified", ["fare_amount", "tip_amount"]), "c": ("removed", []), "d": ("added", [])}
 
 
+def test_equal_key_ranges_are_left_out(spark):
+    before = spark.range(100_000).select("id", (F.col("id") % 7).alias("a"), F.when(F.col("id") % 2 == 0, 5).alias("b"), F.when(F.col("id") % 2 == 1, 5).alias("c"))
+    swapped = F.col("id").isin(10, 11, 12)  # the value moves between two columns, one of them NULL
+    after = before.where("id <> 99").withColumns({"b": F.when(swapped, F.col("c")).otherwise(F.col("b")), "c": F.when(swapped, F.col("b")).otherwise(F.col("c"))})
+    after = after.union(spark.createDataFrame([(-1, 0, 0, 0)], after.schema))
+    kept = changes.rows_of_differing_ranges(before, after, "id", ["a", "b", "c"])
+    assert all(side.count() < 200 for side in kept)
+    got = {r.id: (r.change, r.changed_columns) for r in changes.diff_rows(before, after, "id", before.columns, direct_bytes=0).collect()}
+    assert got == {-1: ("added", []), 99: ("removed", []), **{i: ("modified", ["b", "c"]) for i in (10, 11, 12)}}
+
+
+def test_diff_rows_of_equal_and_empty_tables(spark):
+    table = spark.createDataFrame([(1, 0.0), (2, float("nan")), (3, None)], "id long, a double")
+    assert changes.diff_rows(table, table, "id", ["a"], direct_bytes=0).isEmpty()
+    assert changes.diff_rows(table.limit(0), table.limit(0), "id", ["a"], direct_bytes=0).isEmpty()
+    assert {r.change for r in changes.diff_rows(table.limit(0), table, "id", ["a"], direct_bytes=0).collect()} == {"added"}
+
+
 def test_diff_against_current(spark):
     before = landing(spark, [trip("a", None, None)])
     after = before.unionByName(before).withColumn("extra", F.col("extra").cast("string")).drop("airport_fee") \

@@ -64,9 +64,9 @@ def diff_against_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips added, removed or modified by merging the update batch into
     the latest versions of the landing table."""
-    before = merge.latest_per_key(landing(spark, data_dir), LANDING_KEY, load_order("_dlt_load_id"))
-    after = merge.upsert(before, read_table(spark, data_dir, "trip_updates"), LANDING_KEY,
-                         load_order("_dlt_load_id"))
+    wh, newest = Warehouse.for_run(spark, "diff_rows"), load_order("_dlt_load_id")
+    before = wh.write(merge.latest_per_key(landing(spark, data_dir), LANDING_KEY, newest), "before")
+    after = wh.write(merge.upsert(before, read_table(spark, data_dir, "trip_updates"), LANDING_KEY, newest), "after")
     return changes.diff_rows(before, after, LANDING_KEY, LANDING_COLUMNS)
 
 

@@ -1,8 +1,9 @@
 """Snapshots of tables and the differences between them.
 
 Profiles (row count, columns, fingerprint, sample) are ordinary tables, so
-comparing snapshots is a join of profile rows, and comparing two versions
-of a table row by row is a full outer join on the key.
+comparing snapshots is a join of profile rows. Two versions of a table are
+compared by hashes of key ranges first; only rows of ranges that differ are
+joined on the key.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 
 from tripmart.functions.checksum import checksum_aggregates, checksum_text
 from tripmart.functions.columns import timestamp_literal
+from tripmart.operators.joins import MAX_BROADCAST_ROWS, estimated_bytes
+from tripmart.sources.warehouse import cut_lineage
 
 TABLE_KEY = ["schema_name", "table_name"]
 
@@ -228,11 +231,57 @@ def diff_against_current(spark: SparkSession, baseline: DataFrame, current: Data
     )
 
 
-def diff_rows(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> DataFrame:
+# Ranges of the first comparison of two tables, and mean rows of a range in the second.
+WIDE_RANGES = 4096
+NARROW_ROWS = 8
+
+
+def _differing_ranges(sides: list[DataFrame], ranges: int) -> DataFrame:
+    """(range, rows) of the key ranges whose hashes differ between two sides."""
+    before, after = (
+        side.groupBy(F.pmod("_place", F.lit(ranges)).alias("range"))
+        .agg(F.struct(F.count("*").alias("rows"), F.bit_xor("_content").alias("hash")).alias(name))
+        for side, name in zip(sides, ("before", "after"))
+    )
+    rows = F.greatest("before.rows", "after.rows")
+    return before.join(after, "range", "full_outer").where(~F.col("before").eqNullSafe(F.col("after"))).select("range", rows.alias("rows"))
+
+
+def rows_of_differing_ranges(before: DataFrame, after: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both tables without most of the rows that they share.
+
+    Ranges of the hashed key are compared by row count and a 64-bit hash of their rows:
+    first wide ones, which each task adds up for itself, then narrow ones within those
+    that differ. Only numbers and hashes are shuffled. What is left out is equal, but for
+    a chance of 1 in 2**64 for each range. Each table is read up to three times, so pass
+    tables that are written, not long plans.
+    """
+    # A NULL leaves a hash as it was, hence the flags.
+    content = F.xxhash64(key, *columns, *(F.col(c).isNull() for c in columns))
+    sides = [side.select(key, *columns, F.xxhash64(key).alias("_place"), content.alias("_content")) for side in (before, after)]
+    wide = cut_lineage(_differing_ranges(sides, WIDE_RANGES))
+    number, rows = wide.agg(F.count("*"), F.sum("rows")).first()
+    in_wide = F.pmod("_place", F.lit(WIDE_RANGES)).alias("range")
+    sides = [side.withColumn("range", in_wide).join(F.broadcast(wide), "range", "left_semi") for side in sides]
+    if number:
+        ranges = WIDE_RANGES * max(1, rows // (number * NARROW_ROWS))
+        narrow = cut_lineage(_differing_ranges(sides, ranges))
+        # A list too long to broadcast would cost a shuffle of the rows, as their join does.
+        if narrow.count() <= MAX_BROADCAST_ROWS:
+            in_narrow = F.pmod("_place", F.lit(ranges)).alias("range")
+            sides = [side.withColumn("range", in_narrow).join(F.broadcast(narrow), "range", "left_semi") for side in sides]
+    return tuple(side.select(key, *columns) for side in sides)
+
+
+def diff_rows(before: DataFrame, after: DataFrame, key: str, columns: list[str], direct_bytes: int = 64 << 20) -> DataFrame:
     """Keys added, removed or modified between two versions of a table with
     one row per key: (key, change, changed_columns). NULL equals NULL and
-    NaN equals NaN; changed_columns is sorted and empty unless modified."""
+    NaN equals NaN; changed_columns is sorted and empty unless modified. Only rows of key
+    ranges that differ are joined, unless the tables are no larger than `direct_bytes`,
+    where a join of all rows is done sooner."""
     cols = sorted(c for c in columns if c != key)
+    if estimated_bytes(before) + estimated_bytes(after) > direct_bytes:
+        before, after = rows_of_differing_ranges(before, after, key, cols)
     b = before.select(F.col(key), *[F.col(c).alias(f"b_{c}") for c in cols], F.lit(True).alias("_in_b"))
     a = after.select(F.col(key), *[F.col(c).alias(f"a_{c}") for c in cols], F.lit(True).alias("_in_a"))
     j = b.join(a, key, "full_outer")
