@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import load_order, load_time
 from tripmart.jobs.warehouse import landing
 from tripmart.operators import merge
+from tripmart.operators.scan import rows_in_order
 from tripmart.sources import feeds
 from tripmart.sources.json_records import infer_json_records
 from tripmart.sources.tables import LANDING_KEY, YELLOW_FEED_SCHEMA, read_table, table_path
@@ -113,13 +114,12 @@ def ingest_row_cap(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFr
 
 def extract_rows(df: DataFrame, path: str, n: int | None, order: list[str]) -> DataFrame:
     """Copy the first n rows in `order` (all rows if n is None) to a Parquet
-    folder, replacing it. An empty input is an error."""
+    folder, replacing it. An empty input is an error. Many rows are written by many tasks."""
     if df.isEmpty():
         raise ValueError("cannot extract from an empty table")
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    if n is not None:
-        ordered = ordered.limit(n)
-    ordered.write.mode("overwrite").parquet(path)
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    rows = df if n is None else rows_in_order(df, keys, 0, n)
+    rows.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Running totals in a global order, computed without a single-task window.
+"""Running totals and slices in a global order, without passing all rows through a task.
 
 Rows are range-partitioned on the order into buckets and written once, so that every
 later use sees the same rows in the same bucket. Within a bucket a
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tripmart.sources.warehouse import cut_lineage
 
+# Rows that a single task may sort and hold for a slice.
+TASK_ROWS = 1_000_000
+
 
 def running_totals(
     df: DataFrame,
@@ -59,3 +62,28 @@ def running_totals(
     )
     helper = [c for c in out.columns if c.startswith(("_v_", "_in_", "_o_")) or c == "_bucket"]
     return out.drop(*helper)
+
+
+def rows_in_order(df: DataFrame, order: list[Column], offset: int, n: int, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The `n` rows that follow the first `offset` in `order`, themselves in any order.
+
+    Near the start, each task keeps only its first rows. Beyond `task_rows`, the rows are
+    split into ranges and counted: ranges that lie in the slice whole are taken as they
+    are, and only the ranges at its two ends are sorted.
+    """
+    end = offset + n
+    if end <= task_rows:
+        return df.orderBy(*order).offset(offset).limit(n)
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    whole, parts, begin = [], [], 0
+    for number, rows in sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect()):
+        first, last = max(offset, begin), min(end, begin + rows)
+        if last - first == rows:
+            whole.append(number)
+        elif first < last:
+            parts.append(ranged.where(F.col("_range") == number).orderBy(*order).offset(first - begin).limit(last - first))
+        begin += rows
+    out = ranged.where(F.col("_range").isin(whole))
+    for part in parts:
+        out = out.union(part)
+    return out.drop("_range")

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.scan import rows_in_order
+
 MAX_PAGE_ROWS = 1000
 
 
@@ -28,8 +30,8 @@ def page(df: DataFrame, order_by: str | None, descending: bool, limit: int, offs
     """One sorted page, with the total row count and the page number.
 
     NULLs sort last either way, and `tie_breakers` (ascending) make pages
-    stable. The sort is a top-k of offset + limit rows per partition, and
-    the total is a scalar subquery of the same input.
+    stable. A page deep in the table sorts only the range of rows that holds
+    it. The total is a scalar subquery of the same input.
     """
     if not 1 <= limit <= MAX_PAGE_ROWS:
         raise ValueError(f"limit must be between 1 and {MAX_PAGE_ROWS}")
@@ -41,8 +43,7 @@ def page(df: DataFrame, order_by: str | None, descending: bool, limit: int, offs
         keys.append(c.desc_nulls_last() if descending else c.asc_nulls_last())
     keys += [F.col(f"`{t}`").asc_nulls_last() for t in tie_breakers if t != order_by]
     total = df.agg(F.count(F.lit(1))).scalar()
-    rows = df.orderBy(*keys).offset(offset).limit(limit)
-    return rows.select(
+    return rows_in_order(df, keys, offset, limit).orderBy(*keys).select(
         *[F.col(f"`{c}`") for c in df.columns],
         total.alias("total_count"),
         F.lit(offset // limit + 1).cast("int").alias("page"),

@@ -38,11 +38,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The result's plan is a plain scan, so iterative jobs keep short plans,
     and a lost executor costs a re-read, not a recomputation. One job
     writes it (a reliable RDD checkpoint would compute the plan twice), and
-    the scan carries file statistics the optimizer can size joins with.
+    the scan carries file statistics the optimizer can size joins with. The copy
+    goes when the application ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
+    hpath, fs = _filesystem(spark, path)
+    fs.deleteOnExit(hpath)
     return spark.read.parquet(path)
 
 
