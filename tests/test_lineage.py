@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import lineage
 from tripmart.plans.impact import impact_of_change
+from tripmart.sources.warehouse import cut_lineage
 
 NODE_SCHEMA = "id string, name string, resource_type string, path string, fqn array<string>, depends_on array<string>"
 
@@ -88,3 +89,21 @@ def test_large_graph_path_gives_the_same_walk(spark):
     small = {r.id for r in lineage.reachable(links, "n005").collect()}
     large = {r.id for r in lineage.reachable(links, "n005", max_broadcast_rows=10).collect()}
     assert small == large and len(small) > 10
+
+
+def test_large_graphs_are_walked_without_a_shuffle_of_their_edges(spark, monkeypatch):
+    plans = []
+
+    def written(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(lineage, "cut_lineage", written)
+    links = spark.range(300).selectExpr("concat('n', id) AS src", "concat('n', id + 1) AS dst")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert lineage.reachable(links, "n280", max_broadcast_rows=50).count() == 20
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The first plan removes repeated edges, the others are the walk's.
+    assert len(plans) > 2 and not any("hashpartitioning(src" in plan for plan in plans[1:])

@@ -9,11 +9,13 @@ shared folder, so deep graphs take few jobs and plans stay short.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from tripmart.sources.warehouse import cut_lineage
+from tripmart.sources.warehouse import cut_lineage, run_dir
 
 # Breadth-first steps unrolled into the plan of one round of a walk.
 STEPS_PER_ROUND = 8
@@ -69,44 +71,48 @@ def reachable(links: DataFrame, start: Column | str, steps_per_round: int = STEP
 
     Each round unrolls several breadth-first steps into one plan; each step
     drops ids visited in earlier rounds, so cycles end the walk. Ids found
-    in the round join the visited set, and the round's last step is the
-    next frontier; when it finds nothing the walk is complete. Both are
-    written to the shared folder, so plans never grow across rounds.
-
-    When a bounded count shows the edge list has at most
-    `max_broadcast_rows` rows, every frontier (a subset of its targets) is
-    broadcast and a step is a semi join of the edges against it: no
-    shuffle, and repeated frontier ids cannot multiply rows. Larger graphs
-    take frontier-driven steps with a shuffle and a de-duplication each.
+    in the round join the visited set, and those first found by its last
+    step are the next frontier; when there are none the walk is complete.
+    Both are written to the shared folder, so plans never grow across rounds.
+
+    A step is a semi join of the edges against the broadcast frontier, so
+    edges are never shuffled for it. When a bounded count shows the edge list
+    has at most `max_broadcast_rows` rows, no frontier (a subset of its
+    targets) can have more. In larger graphs no more than that are broadcast.
+    If a step finds more ids, the round ends with it, and the next one
+    begins with a shuffle join of them all.
     """
     spark = links.sparkSession
-    start_col = F.lit(start) if isinstance(start, str) else start
+    start_row = spark.range(1).select((F.lit(start) if isinstance(start, str) else start).cast("string").alias("id"))
     # The edge list is read at every step: materialize it once.
     links = cut_lineage(links.select("src", "dst").distinct())
     small_graph = links.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    visited = cut_lineage(spark.range(1).select(start_col.cast("string").alias("id")))
-    frontier = visited
+    folder = run_dir(spark, "visited")
+    frontier = start_row
+    start_row.write.parquet(folder)
     while True:
+        visited = spark.read.schema("id string").parquet(folder)
         visited_side = broadcast_if_small(visited, max_broadcast_rows)
-        step = frontier
+        side = F.broadcast(frontier) if small_graph else broadcast_if_small(frontier, max_broadcast_rows)
         steps = []
-        for _ in range(steps_per_round):
-            if small_graph:
-                targets = links.join(F.broadcast(step.select(F.col("id").alias("src"))), "src", "left_semi")
-                nxt = targets.select(F.col("dst").alias("id"))
-            else:
-                nxt = step.join(links, step["id"] == links["src"], "inner").select(F.col("dst").alias("id")).distinct()
-            step = nxt.join(visited_side, "id", "left_anti")
-            steps.append(step)
-        reached = steps[0]
-        for later in steps[1:]:
-            reached = reached.unionByName(later)
-        visited = cut_lineage(visited.unionByName(reached).distinct())
-        frontier = cut_lineage(steps[-1].distinct())
+        for number in range(steps_per_round):
+            targets = links.join(side.select(F.col("id").alias("src")), "src", "left_semi").select(F.col("dst").alias("id"))
+            step = targets.join(visited_side, "id", "left_anti")
+            if not small_graph:
+                step = step.distinct()
+            side = F.broadcast(step if small_graph else step.limit(max_broadcast_rows))
+            steps.append(step.select("id", F.lit(number).alias("step")))
+        reached = cut_lineage(reduce(DataFrame.unionByName, steps).groupBy("id").agg(F.collect_set("step").alias("steps")))
+        last = steps_per_round - 1
+        if not small_graph:
+            sizes = reached.select(F.explode("steps").alias("step")).groupBy("step").count()
+            last = min([last, *(r.step for r in sizes.where(F.col("count") > max_broadcast_rows).collect())])
+        first = F.array_min("steps")
+        reached.where(first <= last).select("id").write.mode("append").parquet(folder)
+        frontier = reached.where(first == last).select("id")
         if frontier.isEmpty():
             break
-    start_row = spark.range(1).select(start_col.cast("string").alias("id"))
-    return visited.join(start_row, "id", "left_anti")
+    return spark.read.schema("id string").parquet(folder).join(start_row, "id", "left_anti")
 
 
 def upstream(nodes: DataFrame, start, edge_list: DataFrame | None = None) -> DataFrame:
