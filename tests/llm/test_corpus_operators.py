@@ -17,6 +17,7 @@ import corpus_pipeline
 from tripmart.llm import language_model
 from tripmart.llm import near_duplicates as near_duplicates_module
 from tripmart.llm.bpe import encode_texts
+from tripmart.llm.components import connected_components, fewer_links
 from tripmart.llm.contamination import find_contamination, without_contamination
 from tripmart.llm.labelled import remainder
 from tripmart.llm.language_model import score_texts
@@ -272,6 +273,17 @@ def test_similar_vectors(spark):
     assert found == {i: (int(linked[i].sum()) if i <= 300 else 0, int(label[i])) for i in range(306)}
 
 
+def test_dense_groups_need_few_links(spark):
+    random = np.random.default_rng(4)
+    dense = [(a, b) for a in range(300) for b in range(a) if random.random() < 0.3]
+    pairs = [*dense, *((i, i + 1) for i in range(400, 430)), (500, 450), (450, 470), (600, 600)]
+    links = spark.createDataFrame(pairs, "a long, b long")
+    assert len(dense) > 10_000 and fewer_links(fewer_links(links)).count() < len(dense) / 10
+    ids = sorted({i for pair in pairs for i in pair})
+    label = components(range(601), [*pairs, *((b, a) for a, b in pairs)])
+    assert {r.id: r.component for r in connected_components(links).collect()} == {i: int(label[i]) for i in ids}
+
+
 def test_vectors_meet_few_others_and_keep_their_links(spark):
     random = np.random.default_rng(3)
     x = random.normal(size=(6000, 32))
