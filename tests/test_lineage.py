@@ -107,3 +107,14 @@ def test_large_graphs_are_walked_without_a_shuffle_of_their_edges(spark, monkeyp
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # The first plan removes repeated edges, the others are the walk's.
     assert len(plans) > 2 and not any("hashpartitioning(src" in plan for plan in plans[1:])
+
+
+def test_long_paths_take_a_round_for_each_block(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(lineage, "cut_lineage", lambda df: written.append(1) or cut_lineage(df))
+    # A chain of 300 with a way back to its start and one to an id of its own.
+    links = spark.range(300).selectExpr("concat('n', id) AS src", "concat('n', (id + 1) % 300) AS dst")
+    links = links.unionByName(spark.sql("SELECT 'n7' AS src, 'leaf' AS dst")).coalesce(1)
+    found = [r.id for r in lineage.reachable(links, "n5", nodes_per_block=100).collect()]
+    assert sorted(found) == sorted([f"n{i}" for i in range(300) if i != 5] + ["leaf"])
+    assert len(written) <= 8
