@@ -67,3 +67,13 @@ def test_month_reload_touches_only_its_partition(spark, scratch_dir):
     out = incremental.reload_months(wh, "fact", land.filter(F.col("_data_month") != 7), [(2023, 7)])
     assert sorted(r.trip_id for r in out.collect()) == ["m5", "m6"]
     assert not os.path.exists(os.path.join(root.replace("file:", ""), "data_year=2023", "data_month=7"))
+
+
+def test_versions_are_compared_before_keys_are_hashed(spark):
+    rows = [trip("a", "2023-06-01 08:00:00", "2023-06-01 08:30:00", _dlt_load_id="100.0"),
+            trip("a", "2023-06-01 08:00:00", "2023-06-01 08:30:00", _dlt_load_id="200.0", tip_amount=9.0),
+            trip("a", "2023-06-01 08:00:00", "2023-06-01 07:30:00", _dlt_load_id="300.0")]
+    latest = incremental.latest_fact_rows(landing(spark, rows))
+    assert [(r.trip_id, r.tip_amount) for r in latest.collect()] == [("a", 9.0)]
+    above, below = latest._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)
+    assert "md5(" in above and "md5(" not in below

@@ -86,6 +86,11 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, order: Column | None =
         reduced = latest_per_key(aligned.withColumn("_merge_order", order), key, F.col("_merge_order")).drop(
             "_merge_order"
         )
+    return replace_by_key(target, reduced, key)
+
+
+def replace_by_key(target: DataFrame, reduced: DataFrame, key: str) -> DataFrame:
+    """`upsert` for a batch that has the target's types and one row per key already."""
     schema = evolved_schema(target.schema, reduced.schema)
     keys = reduced.select(F.col(f"`{key}`").alias("_batch_key")).filter(F.col("_batch_key").isNotNull())
     # A batch is usually far smaller than its target: when a bounded count

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tripmart.functions.columns import load_time
 from tripmart.operators import merge
 from tripmart.plans import models
+from tripmart.sources.tables import LANDING_COLUMNS, LANDING_KEY
 from tripmart.sources.warehouse import Warehouse, cut_lineage
 
 FACT_PARTITIONS = ["data_year", "data_month"]
@@ -77,7 +78,7 @@ def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.Str
     batch = cut_lineage(batch)
     current = read_fact(wh, table, schema)
     affected = current.filter(_partition_filter(batch.select(*FACT_PARTITIONS).distinct()))
-    merged = merge.upsert(affected, batch, FACT_KEY, F.col("_loaded_at"))
+    merged = merge.replace_by_key(affected, batch, FACT_KEY)
     wh.overwrite_partitions(rebalanced(merged.select(*models.FACT_COLUMNS)), table, FACT_PARTITIONS)
     return read_fact(wh, table, schema)
 
@@ -90,9 +91,17 @@ def loaded_fact_rows(landing: DataFrame, carry: list[str] | tuple = ()) -> DataF
     return models.fct_trips(models.int_trips_enriched(staged, F.col("_loaded_at"), carry), carry)
 
 
-def latest_fact_rows(landing: DataFrame) -> DataFrame:
-    """Fact rows for landing rows, one per trip_key: the version loaded last."""
-    return merge.latest_per_key(loaded_fact_rows(landing), FACT_KEY, F.col("_loaded_at"))
+def latest_fact_rows(landing: DataFrame, carry: list[str] | tuple = ()) -> DataFrame:
+    """Fact rows for landing rows, one per trip_key: the valid version loaded last, and
+    among equals the one with the greatest `carry` columns, which follow.
+
+    Versions meet as landed rows, which are half as wide as fact rows with their hashed
+    keys; keys are derived for the rows that stay.
+    """
+    valid = models.staging_filter() & models.validity_filter("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    versions = landing.where(valid).select(*[c for c in LANDING_COLUMNS if c != "_dlt_id"], *carry)
+    newest = F.struct(load_time("_dlt_load_id"), *carry)
+    return loaded_fact_rows(merge.latest_per_key(versions, LANDING_KEY, newest), carry)
 
 
 def incremental_load(wh: Warehouse, table: str, landing: DataFrame) -> DataFrame:
@@ -139,9 +148,11 @@ def reload_months(wh: Warehouse, table: str, landing: DataFrame, months: list[tu
 def full_refresh(wh: Warehouse, table: str, landing: DataFrame) -> DataFrame:
     """Replace the fact by one built from nothing. Returns, for each trip that
     the old fact held, the rows that the new one has for it (0: dropped)."""
-    rebuilt = cut_lineage(models.build_fact(landing))
+    # Staged rows move to their months before they get their wide hashed keys.
+    staged = models.stg_trips(landing).hint("rebalance", *FACT_PARTITIONS)
+    rebuilt = cut_lineage(models.fct_trips(models.int_trips_enriched(staged)))
     counts = rebuilt.groupBy(FACT_KEY).agg(F.count("*").alias("refresh_rows"))
     kept = wh.read(table).select(FACT_KEY, "trip_id").join(counts, FACT_KEY, "left").na.fill(0, ["refresh_rows"])
     kept = cut_lineage(kept)
-    write_partitioned(wh, table, rebuilt)
+    wh.write(rebuilt, table, partition_by=FACT_PARTITIONS)
     return kept
