@@ -86,7 +86,7 @@ class LastingWarehouse:
         # Padded, so that names sort as numbers do.
         target = f"{path}/{VERSION}={max(versions, default=0) + 1:010d}"
         if partition_by:
-            rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(target)
+            rows.hint("rebalance", *partition_by).write.option("compression", "zstd").partitionBy(*partition_by).parquet(target)
         else:
             rows.write.parquet(target)
         self._register(schema, table, rows.schema, partition_by)

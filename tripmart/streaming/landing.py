@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.operators.merge import latest_per_key, upsert_newest
+from tripmart.operators.merge import upsert_newest
 from tripmart.plans import incremental, models
 from tripmart.sources.lasting import LastingWarehouse, merge_partitions
 from tripmart.sources.tables import LANDING_SCHEMA
@@ -39,10 +39,11 @@ def stream_landing_to_fact(
     newest = F.struct("_loaded_at", LOAD)
 
     def merge(batch: DataFrame, _: int) -> None:
-        rows = latest_per_key(incremental.loaded_fact_rows(batch, [LOAD]), incremental.FACT_KEY, newest)
+        rows = incremental.latest_fact_rows(batch, [LOAD])
+        # The first batch meets no other versions.
+        keep = partial(upsert_newest, key=incremental.FACT_KEY, order=newest) if wh.exists("marts", table) else lambda _, new: new
         merge_partitions(
-            wh, "marts", table, rows, incremental.FACT_PARTITIONS, columns,
-            partial(upsert_newest, key=incremental.FACT_KEY, order=newest),
+            wh, "marts", table, rows, incremental.FACT_PARTITIONS, columns, keep,
         )
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(loads)
