@@ -65,8 +65,8 @@ def run_month(wh: LastingWarehouse, feed: DataFrame, year: int, month: int, load
     batch = incremental.latest_fact_rows(loaded)
     columns = incremental.fact_schema(batch)
     before = wh.read("marts", "fct_trips", incremental.FACT_PARTITIONS, columns).count()
-    newest = partial(merge.upsert, key=incremental.FACT_KEY, order=F.col("_loaded_at"))
-    fact = merge_partitions(wh, "marts", "fct_trips", batch, incremental.FACT_PARTITIONS, columns, newest, [(year, month)])
+    replace = partial(merge.replace_by_key, key=incremental.FACT_KEY)
+    fact = merge_partitions(wh, "marts", "fct_trips", batch, incremental.FACT_PARTITIONS, columns, replace, [(year, month)])
 
     staged = models.stg_trips(loaded)
     built = dimensions | {
