@@ -50,6 +50,22 @@ def _files(root: str) -> dict[str, float]:
     return out
 
 
+def test_upsert_of_new_trips_leaves_the_files_of_their_month(spark, scratch_dir):
+    def batch(*ids):
+        return incremental.latest_fact_rows(landing(spark, [trip(x, "2023-06-01 08:00:00", "2023-06-01 08:30:00") for x in ids]))
+
+    wh = Warehouse(spark, scratch_dir)
+    schema = incremental.fact_schema(batch("a"))
+    incremental.upsert_partitions(wh, "fact", batch("a", "b"), schema)
+    before = _files(wh.path("fact"))
+    out = incremental.upsert_partitions(wh, "fact", batch("c"), schema)
+    assert sorted(r.trip_id for r in out.collect()) == ["a", "b", "c"]
+    assert before.items() < _files(wh.path("fact")).items()
+    # A batch that comes again replaces its rows.
+    out = incremental.upsert_partitions(wh, "fact", batch("c", "d"), schema)
+    assert sorted(r.trip_id for r in out.collect()) == ["a", "b", "c", "d"]
+
+
 def test_month_reload_touches_only_its_partition(spark, scratch_dir):
     rows = [trip(f"m{m}", f"2023-{m:02d}-02 08:00:00", f"2023-{m:02d}-02 08:30:00", _data_month=m) for m in (5, 6, 7)]
     land = landing(spark, rows)

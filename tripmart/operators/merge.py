@@ -89,6 +89,12 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, order: Column | None =
     return replace_by_key(target, reduced, key)
 
 
+def matching_rows(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Target rows that `replace_by_key` would replace."""
+    keys = broadcast_if_small(batch.select(F.col(f"`{key}`").alias("_batch_key")))
+    return target.join(keys, target[f"`{key}`"] == keys["_batch_key"], "left_semi")
+
+
 def replace_by_key(target: DataFrame, reduced: DataFrame, key: str) -> DataFrame:
     """`upsert` for a batch that has the target's types and one row per key already."""
     schema = evolved_schema(target.schema, reduced.schema)

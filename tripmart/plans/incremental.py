@@ -67,7 +67,8 @@ def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.Str
     A batch key replaces its fact row, new keys are added and other rows
     stay. The batch must hold one row per key. A trip's key names its file's
     month, so its old version lives in the partition of its new one: only the
-    partitions of the batch are read and rewritten.
+    partitions of the batch are read. They are rewritten if they hold a key of the
+    batch; a batch of new trips adds its own files and leaves the others as they are.
     """
     batch = batch.select(*models.FACT_COLUMNS)
     if not wh.exists(table):
@@ -78,6 +79,9 @@ def upsert_partitions(wh: Warehouse, table: str, batch: DataFrame, schema: T.Str
     batch = cut_lineage(batch)
     current = read_fact(wh, table, schema)
     affected = current.filter(_partition_filter(batch.select(*FACT_PARTITIONS).distinct()))
+    if affected.isEmpty() or merge.matching_rows(affected, batch, FACT_KEY).isEmpty():
+        wh.append_partitions(batch, table, FACT_PARTITIONS)
+        return read_fact(wh, table, schema)
     merged = merge.replace_by_key(affected, batch, FACT_KEY)
     wh.overwrite_partitions(rebalanced(merged.select(*models.FACT_COLUMNS)), table, FACT_PARTITIONS)
     return read_fact(wh, table, schema)
