@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from rows import landing, trip
@@ -120,3 +122,21 @@ def test_read_monthly_files_adds_file_name_and_position(spark, scratch_dir):
     assert sorted(r.unique_id for r in landed.collect()) == [
         "yellow_2023_1_0", "yellow_2023_1_1", "yellow_2023_1_2", "yellow_2023_2_0", "yellow_2023_2_1", "yellow_2023_2_2"]
     assert landed.filter("tpep_pickup_datetime is not null").count() == 0
+
+
+def test_monthly_files_are_merged_without_comparing_whole_rows(spark, scratch_dir):
+    from rows import landing, trip
+    from tripmart.jobs.loads import load_months
+
+    for month, vendors in ((1, [7, 8]), (2, [9])):
+        made = spark.createDataFrame([(v,) for v in vendors], "VendorID bigint").coalesce(1)
+        made.write.parquet(f"{scratch_dir}/made{month}")
+        part = next(x for x in os.listdir(f"{scratch_dir}/made{month}") if x.endswith(".parquet"))
+        os.link(f"{scratch_dir}/made{month}/{part}", f"{scratch_dir}/yellow_tripdata_2023-{month:02d}.parquet")
+    times = ("2023-01-01 08:00:00", "2023-01-01 08:30:00")
+    # Both copies of the first are replaced, both of the second stay.
+    target = landing(spark, [trip(x, *times) for x in ("yellow_2023_1_0", "yellow_2023_1_0", "yellow_2023_1_2", "yellow_2023_1_2")])
+    out = load_months(target, scratch_dir, ["yellow"], [(2023, 1), (2023, 2), (2023, 1)], "5.0")
+    got = sorted((r.unique_id, r.vendor_id) for r in out.collect())
+    assert got == [("yellow_2023_1_0", 7), ("yellow_2023_1_1", 8), ("yellow_2023_1_2", 1), ("yellow_2023_1_2", 1), ("yellow_2023_2_0", 9)]
+    assert "Aggregate" not in out._jdf.queryExecution().optimizedPlan().toString()

@@ -104,7 +104,9 @@ def load_months(target: DataFrame, folder: str, taxi_types: list[str], months: l
     spark = target.sparkSession
     paths = feeds.month_files(spark, folder, taxi_types, months)
     batch = feeds.land_feeds({t: feeds.read_monthly_files(spark, own) for t, own in paths.items()}, load_id)
-    return merge.upsert(target, batch, LANDING_KEY, load_order("_dlt_load_id"))
+    # Keys name a file and a row in it, so none comes twice and there is no version to
+    # pick: only keys move to be checked, not whole rows to be compared.
+    return merge.upsert(target, batch, LANDING_KEY)
 
 
 def ingest_row_cap(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
